@@ -1,0 +1,101 @@
+"""Tables replaced by commit, never by deletion.
+
+A versioned table is a folder of data sets plus a log of commits. Each commit
+is a small JSON file naming the data sets (units) that make up the table now;
+the highest-numbered commit is current. Writing a new version adds data and a
+commit; readers switch atomically when the commit file appears. Nothing that
+an earlier run wrote is deleted, so a stopped run leaves at worst an unused
+data set behind, and a rerun simply commits again.
+
+Commit files are created with "fail if it exists", so two writers can never
+both claim the same commit number.
+"""
+
+from __future__ import annotations
+
+import json
+import posixpath
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+LOG = "_commits"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _commit_numbers(spark: SparkSession, table: str) -> list[int]:
+    fs, p = _fs(spark, posixpath.join(table, LOG))
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.endswith(".json") and name[:-5].isdigit():
+            out.append(int(name[:-5]))
+    return sorted(out)
+
+
+def read_commit(spark: SparkSession, table: str) -> dict | None:
+    """The current commit of a versioned table, or None when nothing was committed."""
+    nums = _commit_numbers(spark, table)
+    if not nums:
+        return None
+    fs, p = _fs(spark, posixpath.join(table, LOG, f"{nums[-1]:020d}.json"))
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+    finally:
+        stream.close()
+    return json.loads("\n".join(lines))
+
+
+def write_commit(spark: SparkSession, table: str, payload: dict) -> int:
+    """Add a commit after the current one; fails if another writer took the number."""
+    nums = _commit_numbers(spark, table)
+    n = (nums[-1] + 1) if nums else 1
+    fs, p = _fs(spark, posixpath.join(table, LOG, f"{n:020d}.json"))
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
+    finally:
+        out.close()
+    return n
+
+
+def new_unit_path(table: str, hint: str = "v") -> str:
+    """A fresh folder for one data set of the table."""
+    return posixpath.join(table, f"{hint}-{uuid.uuid4().hex}")
+
+
+def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the table's new content and commit it; returns the data folder."""
+    spark = df.sparkSession
+    path = new_unit_path(table)
+    w = df.write.mode("error")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    write_commit(spark, table, {"units": {"all": posixpath.basename(path)}})
+    return path
+
+
+def read_table(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
+    """The current content of a versioned table (union of its units), or None."""
+    c = read_commit(spark, table)
+    if c is None:
+        return None
+    paths = [posixpath.join(table, u) for u in sorted(c["units"].values())]
+    if not paths:
+        return spark.createDataFrame([], schema) if schema is not None else None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)
