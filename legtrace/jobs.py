@@ -414,3 +414,28 @@ def qa_utxo_entry_allocations(spark: SparkSession, root: str) -> DataFrame:
 
 def qa_utxo_leg_resolution(spark: SparkSession, root: str) -> DataFrame:
     return quality.qa_utxo_leg_resolution(_tx(spark, root))
+
+
+# ---- investigation extras -------------------------------------------------
+
+
+def url_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Observed URLs as indicators with refanged URL and host domain (placeholder row when none)."""
+    from legtrace.sources.urls import url_indicators as build
+
+    return build(T.read_table(spark, root, T.URL_OBSERVATIONS))
+
+
+def taint_hop_reachability(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses reachable from theft addresses, with fewest hops and seed count."""
+    from legtrace.operators.taint import taint_hop_reachability as reach
+
+    case = open_case(spark, root)
+    return case.remember("taint", lambda: reach(case.base, case._write))
+
+
+def dataset_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the fifteen case tables, placeholder rows excluded."""
+    from legtrace.plans.build import dataset_row_counts as counts
+
+    return counts(open_case(spark, root))

@@ -136,6 +136,13 @@ class Case:
     def legacy_stolen(self) -> DataFrame:
         return legacy.legacy_leg_stolen(self.legs, self.symbols)
 
+    def remember(self, name: str, build):
+        """A derived table built once per case with ``build()`` and kept for later calls."""
+        cache = self.__dict__.setdefault("_remembered", {})
+        if name not in cache:
+            cache[name] = build()
+        return cache[name]
+
     def published_transactions(self) -> DataFrame:
         """The final table with exactly its published columns."""
         return self.transactions.select(*final.TRANSACTION_COLUMNS)
