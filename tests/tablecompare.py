@@ -1,0 +1,53 @@
+"""Comparing a Spark result with a DuckDB result as multisets of rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+
+RAW_TABLES = [
+    "account_export_rows", "utxo_export_rows", "mixed_export_rows", "evidence_files", "stablecoin_lines",
+    "url_observations", "reported_hashes",
+]
+
+
+def duck_rows(folder: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def canon(rows, cols, keep=None):
+    idx = [cols.index(c) for c in (keep or cols)]
+    return Counter(tuple(_norm(r[i]) for i in idx) for r in rows)
+
+
+def diff(spark_df, folder: str, sql: str, ignore: tuple[str, ...] = ()):
+    """(only in spark, only in duckdb, compared columns)."""
+    dcols, drows = duck_rows(folder, sql)
+    scols = spark_df.columns
+    keep = [c for c in scols if c not in ignore]
+    missing = [c for c in keep if c not in dcols]
+    if missing:
+        raise AssertionError(f"columns missing from the SQL result: {missing}")
+    srows = [tuple(r) for r in spark_df.collect()]
+    a = canon(srows, scols, keep)
+    b = canon(drows, dcols, keep)
+    return a - b, b - a, keep
