@@ -439,3 +439,36 @@ def dataset_row_counts(spark: SparkSession, root: str) -> DataFrame:
     from legtrace.plans.build import dataset_row_counts as counts
 
     return counts(open_case(spark, root))
+
+
+# ---- whole-case plans -----------------------------------------------------
+
+
+def build_case_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Build and write every derived case table from the stored legs, then the report tables; counts."""
+    from legtrace.plans import build
+
+    case = open_case(spark, root)
+    case.legs  # normalization writes the legs table the build starts from
+    return build.build_case_tables(build.from_stored_legs(case))
+
+
+def report_sources_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write the report tables the case site reads; counts including placeholder rows."""
+    import posixpath
+
+    from legtrace.plans import build
+
+    case = open_case(spark, root)
+    return build.report_sources_refresh(case, posixpath.join(case.home, "site"))
+
+
+def review_export(spark: SparkSession, root: str, mode: str = "all") -> DataFrame:
+    """Export the legs table and derived tables as CSV for review; returns the export manifest."""
+    import posixpath
+    import uuid
+
+    from legtrace.plans import build
+
+    case = open_case(spark, root)
+    return build.review_export(case, posixpath.join(case.home, "review", uuid.uuid4().hex), mode)

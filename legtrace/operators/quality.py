@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from legtrace.functions.labels import has_item, is_plain_number
 from legtrace.operators.common import count_if
 
-_LATEST = [F.col("ts").desc_nulls_last(), F.col("tx_hash").asc_nulls_last(), F.col("direction").asc_nulls_first()]
+def _latest_order():
+    """Newest first (NULL times last), then hash, then direction (NULLs first)."""
+    return [F.col("ts").desc_nulls_last(), F.col("tx_hash").asc_nulls_last(), F.col("direction").asc_nulls_first()]
 
 
 def qa_row_counts(tx: DataFrame) -> DataFrame:
@@ -168,7 +170,7 @@ def qa_distinct_label_values(tx: DataFrame, top: int = 200) -> DataFrame:
 
 def qa_service_da_preview(tx: DataFrame, top: int = 100) -> DataFrame:
     """The latest deposit-address legs as evidence for the deposit report."""
-    return tx.filter(_da(tx)).orderBy(*_LATEST).limit(top).select(
+    return tx.filter(_da(tx)).orderBy(*_latest_order()).limit(top).select(
         F.col("ts").alias("time"), F.col("tx_hash").alias("transaction"), "direction",
         F.col("to_counterparty").alias("service"),
         F.col("from_label").alias("source_address_label"), F.col("from_address").alias("source_address_hash"),
@@ -209,7 +211,7 @@ def qa_cross_chain_label_groups(tx: DataFrame) -> DataFrame:
 
 
 def _latest(tx: DataFrame, cond, cols: list[str], top: int) -> DataFrame:
-    return tx.filter(cond).orderBy(*_LATEST).limit(top).select(*cols)
+    return tx.filter(cond).orderBy(*_latest_order()).limit(top).select(*cols)
 
 
 def qa_victim_type_rows(tx: DataFrame, top: int = 100) -> DataFrame:

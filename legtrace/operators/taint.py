@@ -7,11 +7,9 @@ transaction. A UTXO transaction is kept as a node of its own (input -> tx ->
 output counts as one hop), so a transaction with many inputs and outputs never
 expands into all input x output pairs.
 
-The search is semi-naive breadth-first: each round joins only the pairs first
-reached in the previous round with the edges, drops pairs already seen, and
-stores the new pairs, which cuts the lineage every round; the pairs seen so
-far are the union of the stored rounds, never rewritten. It ends when a round
-reaches nothing new.
+The search is semi-naive breadth-first over (seed, address) pairs: each round
+joins only the pairs first reached in the previous round with the edges and
+drops pairs already seen. It ends when a round reaches nothing new.
 """
 
 from __future__ import annotations
@@ -50,7 +48,13 @@ def taint_seeds(base: DataFrame) -> DataFrame:
 
 
 def taint_hop_reachability(base: DataFrame, store) -> DataFrame:
-    """Every (chain, address) reachable from a theft address of its chain, fewest hops and seed count."""
+    """Every (chain, address) reachable from a theft address of its chain, fewest hops and seed count.
+
+    Each round's new pairs are written once through ``store`` and read back,
+    which keeps every round's plan flat (a round never embeds the plans of the
+    rounds before it) and lets a lost executor cost at most one round. The
+    pairs seen so far are the union of the written rounds, never rewritten.
+    """
     direct, ins, outs = taint_edges(base)
     direct = store(direct, "taint_direct")
     ins = store(ins, "taint_inputs")
@@ -70,8 +74,8 @@ def taint_hop_reachability(base: DataFrame, store) -> DataFrame:
         if frontier.isEmpty():
             break
         rounds.append(frontier)
-    return union_all(rounds).groupBy("chain", "address").agg(
+    result = union_all(rounds).groupBy("chain", "address").agg(
         F.min("hops").cast("int").alias("hops"),
         F.countDistinct("seed").alias("seed_count"),
     )
-
+    return store(result, "taint_reachability")

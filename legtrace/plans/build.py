@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import csv
+import io
+import json
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legtrace.operators import crosschain, entries, matching, reports
+from legtrace.operators import crosschain, matching, reports
 from legtrace.operators.base import TRANSFER_BASE_COLUMNS
 from legtrace.operators.common import union_all
-from legtrace.plans.case import Case
+from legtrace.operators.entries import ENTRY_COLUMNS
+from legtrace.plans.case import Case, legs_table_path
+from legtrace.schemas import LEG_SCHEMA
+from legtrace.sources import versioned
+
+
+class LegsTableMissing(RuntimeError):
+    """The case has no normalized legs table yet."""
 
 
 def _count(df: DataFrame, name: str) -> DataFrame:
@@ -43,3 +55,156 @@ def case_datasets(case: Case) -> dict[str, DataFrame]:
 def dataset_row_counts(case: Case) -> DataFrame:
     """One row per case table with its row count, as one Spark job over all of them."""
     return union_all([_count(df, name) for name, df in case_datasets(case).items()])
+
+
+def built_tables(case: Case) -> dict[str, DataFrame]:
+    """The derived case tables with their published columns."""
+    return {
+        "transfer_base": case.base.select(*TRANSFER_BASE_COLUMNS),
+        "label_entries": case.entries.select(*ENTRY_COLUMNS),
+        "label_candidates": matching.candidate_table(case.candidates),
+        "label_resolution": case.resolution,
+        "label_assignments": matching.assignment_table(case.assignments),
+        "label_owner_summary": case.owner_summary,
+        "transactions": case.published_transactions(),
+        "cross_chain_conflicts": crosschain.conflicts_report(case.conflicts),
+        "cross_chain_tx_legs": case.cc_tx_legs,
+        "cross_chain_pairs": case.pairs,
+        "issue_rows": crosschain.issue_report(case.issues),
+    }
+
+
+def read_legs_table(spark: SparkSession, home: str) -> DataFrame:
+    """The case's stored legs table; fails clearly when normalization has not written one."""
+    path = legs_table_path(home)
+    legs = versioned.read_table(spark, path, LEG_SCHEMA)
+    if legs is None:
+        raise LegsTableMissing(f"no normalized legs table at {path}; normalize the exports first")
+    return legs.select(*LEG_SCHEMA.fieldNames())
+
+
+def _write_and_count(df: DataFrame, table: str, exclude_placeholder: bool) -> int:
+    path = versioned.replace_table(df, table)
+    written = df.sparkSession.read.parquet(path)
+    if exclude_placeholder and "__placeholder_row" in written.columns:
+        written = written.filter(~F.col("__placeholder_row"))
+    return written.count()
+
+
+def build_case_tables(case: Case, site_dir: str | None = None) -> DataFrame:
+    """Build and write every derived table from the stored legs; one row per table with its count.
+
+    ``case`` must read its legs from the stored legs table (see ``from_stored_legs``).
+    The report tables are written afterwards into ``site_dir`` (default: the
+    case's ``site`` folder).
+    """
+    spark = case.spark
+    rows = []
+    for name, df in built_tables(case).items():
+        rows.append((name, _write_and_count(df, posixpath.join(case.home, "tables", name), True)))
+    report_sources_refresh(case, site_dir or posixpath.join(case.home, "site"))
+    return spark.createDataFrame(rows, "dataset string, row_count long")
+
+
+def from_stored_legs(case: Case) -> Case:
+    """A case that reads its legs from the stored legs table instead of normalizing again."""
+    legs = read_legs_table(case.spark, case.home)
+    c = Case(case.spark, case.root, legs=legs)
+    c.__dict__["symbols"] = case.symbols
+    return c
+
+
+def report_tables(case: Case) -> dict[str, DataFrame]:
+    """The tables the case site reads, with typed placeholder rows where they have them."""
+    from legtrace.sources import tables as T
+    from legtrace.sources.urls import url_indicators
+
+    tx = case.transactions
+    pairs = case.pairs
+    return {
+        "transactions": case.published_transactions(),
+        "normalized_transactions": case.legs,
+        "transfer_base": case.base.select(*TRANSFER_BASE_COLUMNS),
+        "label_entries": case.entries.select(*ENTRY_COLUMNS),
+        "label_assignments": matching.assignment_table(case.assignments),
+        "label_resolution": case.resolution,
+        "label_owner_summary": case.owner_summary,
+        "cross_chain_pairs": pairs,
+        "cross_chain_tx_legs": case.cc_tx_legs,
+        "cross_chain_conflicts": crosschain.conflicts_report(case.conflicts),
+        "issue_rows": crosschain.issue_report(case.issues),
+        "deposit_transactions": reports.deposit_transactions(tx),
+        "deposit_exposure_by_service": reports.deposit_exposure_by_service(tx),
+        "dormant_asset_locations": reports.dormant_asset_locations(tx),
+        "theft_transactions": reports.theft_transactions(tx),
+        "cross_chain_summary": crosschain.cross_chain_summary(pairs),
+        "cross_chain_outliers": crosschain.cross_chain_outliers(pairs),
+        "url_indicators": url_indicators(case.raw(T.URL_OBSERVATIONS)),
+    }
+
+
+def report_sources_refresh(case: Case, site_dir: str) -> DataFrame:
+    """Write each report table as its own Parquet dataset (a new committed version); count rows."""
+    rows = []
+    for name, df in report_tables(case).items():
+        rows.append((name, _write_and_count(df, posixpath.join(site_dir, name), False)))
+    return case.spark.createDataFrame(rows, "dataset string, row_count long")
+
+
+def _text_file(spark: SparkSession, path: str, text: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _columns_csv(df: DataFrame) -> str:
+    buf = io.StringIO()
+    w = csv.writer(buf)
+    w.writerow(["ordinal_position", "column_name", "data_type", "is_nullable"])
+    for i, f in enumerate(df.schema.fields, start=1):
+        w.writerow([i, f.name, f.dataType.simpleString(), "YES" if f.nullable else "NO"])
+    return buf.getvalue()
+
+
+def review_export(case: Case, out_dir: str, mode: str = "all") -> DataFrame:
+    """Export case tables as CSV for manual review; returns the manifest of exported datasets.
+
+    Each dataset becomes one CSV dataset with a header row (written in parallel
+    as part files of one folder), plus a column file listing position, type and
+    nullability. ``mode`` selects 'all', 'tables' (the stored legs table) or
+    'views' (the derived tables). A dataset whose export fails is left out of
+    the manifest and counted in the export summary.
+    """
+    if mode not in ("all", "tables", "views"):
+        raise ValueError("mode must be 'all', 'tables' or 'views'")
+    datasets: list[tuple[str, str, DataFrame]] = []
+    if mode in ("all", "tables"):
+        datasets.append(("normalized_legs", "table", case.legs))
+    if mode in ("all", "views"):
+        datasets += [(n, "view", df) for n, df in built_tables(case).items()]
+    spark = case.spark
+    rows, failed = [], []
+    for name, kind, df in datasets:
+        data_path = posixpath.join(out_dir, f"{kind}s", name)
+        columns_path = posixpath.join(out_dir, "meta", f"{name}__columns.csv")
+        try:
+            df.write.mode("error").option("header", True).csv(data_path)
+            _text_file(spark, columns_path, _columns_csv(df))
+            n = spark.read.option("header", True).csv(data_path).count()
+        except Exception as exc:
+            failed.append({"dataset": name, "error": str(exc)[:500]})
+            continue
+        rows.append((name, kind, n, data_path, columns_path))
+    buf = io.StringIO()
+    w = csv.writer(buf)
+    w.writerow(["dataset", "kind", "row_count", "data_csv", "columns_csv"])
+    w.writerows(rows)
+    _text_file(spark, posixpath.join(out_dir, "meta", "export_manifest.csv"), buf.getvalue())
+    summary = {"mode": mode, "exported": len(rows), "failed": len(failed), "failures": failed}
+    _text_file(spark, posixpath.join(out_dir, "meta", "export_summary.json"), json.dumps(summary, indent=2))
+    return spark.createDataFrame([(n, k, c) for n, k, c, _, _ in rows], "dataset string, kind string, row_count long")

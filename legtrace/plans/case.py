@@ -23,16 +23,20 @@ from legtrace.operators.normalize import normalize_exports
 from legtrace.plans.storage import StageStore
 from legtrace.sources import manifest as manifest_ops
 from legtrace.sources import stablecoins
+from legtrace.schemas import LEG_COLUMNS
 from legtrace.sources import tables as T
+from legtrace.sources import versioned
 
 
 class Case:
     """The raw tables under ``root`` and all derived stages."""
 
-    def __init__(self, spark: SparkSession, root: str, store: StageStore | None = None):
+    def __init__(self, spark: SparkSession, root: str, store: StageStore | None = None, legs: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = store or StageStore(spark)
+        if legs is not None:
+            self.__dict__["legs"] = legs
 
     def _write(self, df: DataFrame, name: str) -> DataFrame:
         return self.store.write(df, name)
@@ -60,16 +64,23 @@ class Case:
         return stablecoins.collect_symbols(self.stablecoin_frame)
 
     # ---- stored stages ----------------------------------------------------
+    @cached_property
+    def home(self) -> str:
+        """The case's own folder for tables that later runs replace: legs, built tables, site tables."""
+        return case_home(self.spark, self.root)
+
     @cached_property
     def legs(self) -> DataFrame:
-        """Normalized legs of every ok manifest entry, stored partitioned by vendor and model."""
+        """Normalized legs of every ok manifest entry.
+
+        Written as the case's legs table (partitioned by vendor and model),
+        replacing the previous run's version by a new commit.
+        """
         legs = normalize_exports(
             self.raw(T.ACCOUNT_EXPORT), self.raw(T.UTXO_EXPORT), self.raw(T.MIXED_EXPORT), self.ok_manifest, self.symbols
         )
-        self.store.write(legs, "legs", partition_by=["vendor", "tx_model"])
-        from legtrace.schemas import LEG_COLUMNS
-
-        return self.spark.read.parquet(self.store.path("legs")).select(*LEG_COLUMNS)
+        path = versioned.replace_table(legs, legs_table_path(self.home), partition_by=["vendor", "tx_model"])
+        return self.spark.read.parquet(path).select(*LEG_COLUMNS)
 
     @cached_property
     def numbered(self) -> DataFrame:
@@ -148,6 +159,24 @@ class Case:
         return self.transactions.select(*final.TRANSACTION_COLUMNS)
 
 
+def case_home(spark: SparkSession, root: str) -> str:
+    """Stable folder of a case under the session's checkpoint folder, keyed by the case path."""
+    import hashlib
+    import posixpath
+
+    from legtrace.plans.storage import checkpoint_root
+
+    key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return posixpath.join(checkpoint_root(spark), "legtrace-cases", key)
+
+
+def legs_table_path(home: str) -> str:
+    """Where a case keeps its normalized legs table."""
+    import posixpath
+
+    return posixpath.join(home, "legs")
+
+
 _OPEN: dict[tuple, Case] = {}
 
 

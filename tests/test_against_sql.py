@@ -1,0 +1,48 @@
+"""The Spark plans against the independent DuckDB statements of the same tables."""
+
+from __future__ import annotations
+
+import pytest
+import tablecompare as TC
+
+from legtrace import jobs
+from legtrace.operators import case_sql as S
+
+PAIRS = [
+    ("evidence_manifest_check", S.EVIDENCE_MANIFEST_SQL),
+    ("stablecoin_set", S.STABLECOIN_SET_SQL),
+    ("normalize_exports", S.NORMALIZED_LEGS_SQL),
+    ("leg_numbering", S.LEG_NUMBERING_SQL),
+    ("transfer_base", S.TRANSFER_BASE_SQL),
+    ("label_entries", S.LABEL_ENTRIES_SQL),
+    ("label_candidates", S.LABEL_CANDIDATES_SQL),
+    ("label_resolution", S.LABEL_RESOLUTION_SQL),
+    ("label_assignments", S.LABEL_ASSIGNMENTS_SQL),
+    ("label_owner_summary", S.LABEL_OWNER_SUMMARY_SQL),
+    ("theft_numbering", S.THEFT_NUMBERING_SQL),
+    ("transactions", S.TRANSACTIONS_SQL),
+]
+
+# Columns that carry leg or entry ids. Legs equal in every numbering key may
+# take their consecutive ids in either order, so on data with such ties the
+# comparison leaves the ids out.
+ID_COLUMNS = (
+    "transfer_row_id", "row_label_owner_id", "label_owner_id", "owner_transfer_row_id", "entry_id", "tx_label_leg_match_reason",
+)
+
+
+@pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_sample_case_matches_sql(spark, data_dir, name, sql):
+    folder = f"{data_dir}/sf0.01"
+    ignore = ("tx_label_leg_match_reason",) if name == "transactions" else ()
+    only_spark, only_sql, _ = TC.diff(getattr(jobs, name)(spark, folder), folder, sql, ignore)
+    assert not only_spark and not only_sql, (list(only_spark)[:3], list(only_sql)[:3])
+
+
+@pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_odd_case_matches_sql_without_ids(spark, data_dir, name, sql):
+    folder = f"{data_dir}/odd"
+    df = getattr(jobs, name)(spark, folder)
+    only_spark, only_sql, kept = TC.diff(df, folder, sql, ID_COLUMNS)
+    assert kept, "nothing left to compare"
+    assert not only_spark and not only_sql, (list(only_spark)[:3], list(only_sql)[:3])
