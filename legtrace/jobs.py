@@ -472,3 +472,16 @@ def review_export(spark: SparkSession, root: str, mode: str = "all") -> DataFram
 
     case = open_case(spark, root)
     return build.review_export(case, posixpath.join(case.home, "review", uuid.uuid4().hex), mode)
+
+
+def incremental_leg_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the case's incrementally kept legs table from the current manifest and exports."""
+    import posixpath
+
+    from legtrace.plans.incremental import refresh_legs
+
+    case = open_case(spark, root)
+    table = posixpath.join(case.home, "legs_incremental")
+    return refresh_legs(
+        spark, table, case.raw(T.ACCOUNT_EXPORT), case.raw(T.UTXO_EXPORT), case.raw(T.MIXED_EXPORT), case.ok_manifest, case.symbols
+    )

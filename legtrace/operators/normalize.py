@@ -61,10 +61,13 @@ def _entries_of(entries: DataFrame, export_type: str) -> DataFrame:
     return entries.filter(F.col("export_type") == export_type)
 
 
-def normalize_account_rows(rows: DataFrame, entries: DataFrame, symbols: list[str]) -> DataFrame:
-    """Vendor "qlue" account-layout rows to legs (one leg per row with a hash)."""
+def normalize_account_rows(rows: DataFrame, entries: DataFrame, symbols: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+    """Vendor "qlue" account-layout rows to legs (one leg per row with a hash).
+
+    ``carry`` names manifest columns to keep on every leg (for example a unit key).
+    """
     require_columns(rows, "qlue_account")
-    ent = broadcast_if_small(_entries_of(entries, "qlue_account").select("source_file", "blockchain"))
+    ent = broadcast_if_small(_entries_of(entries, "qlue_account").select("source_file", "blockchain", *carry))
     rows = rows.withColumn("_tx", clean_hash("transaction_hash")).filter(F.col("_tx").isNotNull()).join(ent, "source_file")
     rows = with_export_time(rows, "time_text", "_time")
     rows = rows.withColumns(
@@ -95,6 +98,7 @@ def normalize_account_rows(rows: DataFrame, entries: DataFrame, symbols: list[st
         asset.alias("asset"),
         value.alias("value"),
         _stable_fill(F.col("_usd"), asset, value, symbols).alias("usd"),
+        *carry,
     )
 
 
@@ -104,10 +108,10 @@ def utxo_direction(c: Column | str) -> Column:
     return F.when(d.isin("in", "input", "incoming"), F.lit("in")).when(d.isin("out", "output", "outgoing"), F.lit("out"))
 
 
-def normalize_utxo_rows(rows: DataFrame, entries: DataFrame, symbols: list[str]) -> DataFrame:
+def normalize_utxo_rows(rows: DataFrame, entries: DataFrame, symbols: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
     """Vendor "qlue" UTXO-layout rows (one per input or output) to legs."""
     require_columns(rows, "qlue_utxo")
-    ent = broadcast_if_small(_entries_of(entries, "qlue_utxo").select("source_file", "blockchain"))
+    ent = broadcast_if_small(_entries_of(entries, "qlue_utxo").select("source_file", "blockchain", *carry))
     rows = rows.withColumn("_tx", clean_hash("transaction_hash")).filter(F.col("_tx").isNotNull()).join(ent, "source_file")
     rows = with_export_time(rows, "time_text", "_time")
     rows = rows.withColumns(
@@ -147,6 +151,7 @@ def normalize_utxo_rows(rows: DataFrame, entries: DataFrame, symbols: list[str])
         asset.alias("asset"),
         value.alias("value"),
         _stable_fill(F.col("_usd"), asset, value, symbols).alias("usd"),
+        *carry,
     )
 
 
@@ -184,14 +189,13 @@ def _trm_files(entries: DataFrame, model: str) -> DataFrame:
     return broadcast_if_small(ent.select("source_file"))
 
 
-def _replicate_per_entry(legs: DataFrame, entries: DataFrame, model: str) -> DataFrame:
-    """Repeat each file's legs once per ok entry that registers the file."""
+def _replicate_per_entry(legs: DataFrame, entries: DataFrame, model: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Repeat each file's legs once per ok entry that registers the file, keeping ``carry`` columns."""
     ent = entries.filter((F.col("export_type") == "trm") & (F.col("tx_model") == model))
-    mult = broadcast_if_small(ent.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n")))
-    return legs.join(mult, "source_file").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).drop("_n", "_copy")
+    return legs.join(broadcast_if_small(ent.select("source_file", *carry)), "source_file")
 
 
-def normalize_mixed_account_rows(rows: DataFrame, entries: DataFrame) -> DataFrame:
+def normalize_mixed_account_rows(rows: DataFrame, entries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Vendor "trm" account-model transfer rows to legs, labelled from the file's address rows."""
     require_columns(rows, "trm")
     files = _trm_files(entries, "account")
@@ -237,7 +241,7 @@ def normalize_mixed_account_rows(rows: DataFrame, entries: DataFrame) -> DataFra
             "asset", "value", "usd",
         )
     )
-    return _replicate_per_entry(legs, entries, "account").select(*LEG_COLUMNS)
+    return _replicate_per_entry(legs, entries, "account", carry).select(*LEG_COLUMNS, *carry)
 
 
 def _joined_list(c: Column) -> Column:
@@ -246,7 +250,7 @@ def _joined_list(c: Column) -> Column:
     return F.when(s != "", s)
 
 
-def normalize_mixed_utxo_rows(rows: DataFrame, entries: DataFrame) -> DataFrame:
+def normalize_mixed_utxo_rows(rows: DataFrame, entries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Vendor "trm" UTXO-model transfer rows to one leg per (file, transaction)."""
     require_columns(rows, "trm")
     files = _trm_files(entries, "utxo")
@@ -295,7 +299,7 @@ def normalize_mixed_utxo_rows(rows: DataFrame, entries: DataFrame) -> DataFrame:
         null_of("string").alias("direction"),
         "asset", "value", "usd",
     )
-    return _replicate_per_entry(legs, entries, "utxo").select(*LEG_COLUMNS)
+    return _replicate_per_entry(legs, entries, "utxo", carry).select(*LEG_COLUMNS, *carry)
 
 
 def normalize_exports(
@@ -304,14 +308,16 @@ def normalize_exports(
     mixed_rows: DataFrame,
     ok_manifest: DataFrame,
     symbols: list[str],
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """All registered exports as one bag of legs with the fixed 19-column schema."""
+    """All registered exports as one bag of legs with the fixed 19-column schema (plus ``carry``)."""
+    cols = [*LEG_COLUMNS, *carry]
     return union_all(
         [
-            normalize_account_rows(account_rows, ok_manifest, symbols).select(*LEG_COLUMNS),
-            normalize_utxo_rows(utxo_rows, ok_manifest, symbols).select(*LEG_COLUMNS),
-            normalize_mixed_account_rows(mixed_rows, ok_manifest),
-            normalize_mixed_utxo_rows(mixed_rows, ok_manifest),
+            normalize_account_rows(account_rows, ok_manifest, symbols, carry).select(*cols),
+            normalize_utxo_rows(utxo_rows, ok_manifest, symbols, carry).select(*cols),
+            normalize_mixed_account_rows(mixed_rows, ok_manifest, carry).select(*cols),
+            normalize_mixed_utxo_rows(mixed_rows, ok_manifest, carry).select(*cols),
         ]
     )
 

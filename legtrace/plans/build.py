@@ -195,7 +195,7 @@ def review_export(case: Case, out_dir: str, mode: str = "all") -> DataFrame:
         try:
             df.write.mode("error").option("header", True).csv(data_path)
             _text_file(spark, columns_path, _columns_csv(df))
-            n = spark.read.option("header", True).csv(data_path).count()
+            n = spark.read.option("header", True).option("multiLine", True).csv(data_path).count()
         except Exception as exc:
             failed.append({"dataset": name, "error": str(exc)[:500]})
             continue

@@ -7,19 +7,23 @@ commit; readers switch atomically when the commit file appears. Nothing that
 an earlier run wrote is deleted, so a stopped run leaves at worst an unused
 data set behind, and a rerun simply commits again.
 
-Commit files are created with "fail if it exists", so two writers can never
-both claim the same commit number.
+Commit files are created with "fail if it exists", and commits made from one
+process are serialized by a lock. Some file systems (a local disk, for one) do
+not make "fail if it exists" atomic, so a table must have one writing process;
+jobs that write from several streams give each stream a table of its own.
 """
 
 from __future__ import annotations
 
 import json
 import posixpath
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 LOG = "_commits"
+_COMMIT_LOCK = threading.Lock()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,15 +65,16 @@ def read_commit(spark: SparkSession, table: str) -> dict | None:
 
 def write_commit(spark: SparkSession, table: str, payload: dict) -> int:
     """Add a commit after the current one; fails if another writer took the number."""
-    nums = _commit_numbers(spark, table)
-    n = (nums[-1] + 1) if nums else 1
-    fs, p = _fs(spark, posixpath.join(table, LOG, f"{n:020d}.json"))
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
-    finally:
-        out.close()
-    return n
+    with _COMMIT_LOCK:
+        nums = _commit_numbers(spark, table)
+        n = (nums[-1] + 1) if nums else 1
+        fs, p = _fs(spark, posixpath.join(table, LOG, f"{n:020d}.json"))
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+        return n
 
 
 def new_unit_path(table: str, hint: str = "v") -> str:
