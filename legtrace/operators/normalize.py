@@ -174,7 +174,7 @@ def mixed_address_lookup(rows: DataFrame, files: DataFrame) -> DataFrame:
             F.max(clean_text("name")).alias("label"),
             F.max(clean_text("entity_urn")).alias("grp"),
             F.max(clean_text("categories")).alias("grp_desc"),
-            F.max(parse_number("risk_score")).alias("risk_score"),
+            F.max(parse_number("risk_score") if "risk_score" in rows.columns else F.lit(None).cast("double")).alias("risk_score"),
         )
     )
 

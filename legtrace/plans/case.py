@@ -38,6 +38,13 @@ class Case:
         if legs is not None:
             self.__dict__["legs"] = legs
 
+    @classmethod
+    def from_legs(cls, spark: SparkSession, legs: DataFrame, symbols: list[str]) -> "Case":
+        """A case built from an already normalized legs table and a stablecoin list."""
+        case = cls(spark, "", legs=legs.select(*LEG_COLUMNS))
+        case.__dict__["symbols"] = list(symbols)
+        return case
+
     def _write(self, df: DataFrame, name: str) -> DataFrame:
         return self.store.write(df, name)
 
