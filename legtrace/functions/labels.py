@@ -186,7 +186,7 @@ def parse_entry(entry: Column, asset_context: Column, fmt: Column) -> EntryParse
     low = F.lower(F.coalesce(actions, F.lit("")))
     cc_regex = _CROSS_CHAIN.replace("($|", r"(\z|")
     is_cc = low.rlike(cc_regex)
-    cc_id = F.regexp_extract(low, cc_regex, 2).try_cast("int")
+    cc_id = F.when(is_cc, F.regexp_extract(low, cc_regex, 2).try_cast("int"))
     cc_dir = F.upper(clean_text(F.regexp_extract(low, cc_regex, 3)))
     has_w = has_item(actions, "w")
     side = F.when(fmt == "qlue_utxo", F.when(is_cc, F.lit("utxo_side")).otherwise(F.lit("leg"))).otherwise(F.lit("leg"))
@@ -293,7 +293,7 @@ def with_entry_parse(df, entry: str, asset: str, fmt: str):
             "has_withdrawal": low.rlike(r"(^|[/\\])w(\z|[/\\])"),
             "has_theft": low.rlike(r"(^|[/\\])theft(\z|[/\\])"),
             "is_cross_chain": low.rlike(cc_regex),
-            "cc_id": F.regexp_extract(low, cc_regex, 2).try_cast("int"),
+            "cc_id": F.when(low.rlike(cc_regex), F.regexp_extract(low, cc_regex, 2).try_cast("int")),
             "cc_direction": F.upper(clean_text(F.regexp_extract(low, cc_regex, 3))),
         }
     )

@@ -22,7 +22,7 @@ LEADING_NUMBER = r"^(" + NUMBER + r")"
 
 def number_token_to_double(token: Column) -> Column:
     """A token that matched NUMBER, commas removed, as DOUBLE (NULL stays NULL)."""
-    return F.regexp_replace(token, ",", "").try_cast("double")
+    return F.translate(token, ",", "").try_cast("double")
 
 
 def parse_number(c: Column | str) -> Column:
@@ -33,7 +33,7 @@ def parse_number(c: Column | str) -> Column:
 
 def parse_usd(c: Column | str) -> Column:
     """A USD cell: dollar signs dropped, then read as parse_number."""
-    return parse_number(F.regexp_replace(_c(c), r"\$", ""))
+    return parse_number(F.translate(_c(c), "$", ""))
 
 
 def first_number(c: Column | str) -> Column:

@@ -10,9 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters removed at both ends by trim: ASCII white space and every Unicode
-# space separator (no-break space, thin space, line and paragraph separators).
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# Characters removed at both ends by trim: ASCII white space (tab, newline,
+# vertical tab, form feed, carriage return, space) and every Unicode space
+# separator: no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+EDGE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # Runs collapsed to one space inside labels: space, tab, newline, carriage
 # return and form feed.
 _INNER_SPACE = r"[ \t\n\r\f]+"
@@ -24,7 +31,7 @@ def _c(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Trim ASCII and Unicode white space at both ends."""
-    return F.regexp_replace(_c(c), _EDGE_SPACE, "")
+    return F.trim(_c(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -40,13 +47,22 @@ def clean_text(c: Column | str) -> Column:
 
 def clean_hash(c: Column | str) -> Column:
     """Address or transaction hash: quotes removed, trimmed, NULL when empty."""
-    return clean_text(F.regexp_replace(_c(c), '"', ""))
+    return clean_text(F.translate(_c(c), '"', ""))
+
+
+def collapse_spaces(c: Column) -> Column:
+    """Tabs, newlines, carriage returns and form feeds become spaces; runs of spaces become one.
+
+    The regular expression only runs on text that holds two spaces in a row
+    after the translation, which most labels do not.
+    """
+    t = F.translate(c, "\t\n\r\f", "    ")
+    return F.when(t.contains("  "), F.regexp_replace(t, " {2,}", " ")).otherwise(t)
 
 
 def collapse_label(c: Column | str) -> Column:
     """Label as exports keep it: quotes removed, white-space runs collapsed, trimmed."""
-    c = F.regexp_replace(F.regexp_replace(_c(c), '"', ""), _INNER_SPACE, " ")
-    return clean_text(c)
+    return clean_text(collapse_spaces(F.translate(_c(c), '"', "")))
 
 
 def clean_label(c: Column | str) -> Column:
@@ -56,8 +72,7 @@ def clean_label(c: Column | str) -> Column:
     white-space runs collapse to one space and the result is trimmed; an empty
     result is NULL. Case is kept.
     """
-    c = F.translate(F.regexp_replace(_c(c), '"', ""), "{}", "[]")
-    return clean_text(F.regexp_replace(c, _INNER_SPACE, " "))
+    return clean_text(collapse_spaces(F.translate(_c(c), '{}"', "[]")))
 
 
 def upper_trim(c: Column | str) -> Column:

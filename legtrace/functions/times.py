@@ -31,12 +31,15 @@ _ISO_LIKE = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2
 def parse_export_time(c: Column | str) -> Column:
     """Read an export time cell as TIMESTAMP_NTZ, NULL when it is not a time."""
     t = trim_ws(F.replace(_c(c), F.lit(" GMT+0"), F.lit("")))
+    named_form = t.rlike(_MONTH_TEXT)
+
+    def part(i: int) -> Column:
+        # Casting only text the pattern matched keeps the cast from failing (and from
+        # paying for a caught failure on every other row).
+        return F.when(named_form, F.regexp_extract(t, _MONTH_TEXT, i).cast("int"))
+
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.regexp_extract(t, _MONTH_TEXT, 1))).cast("int")
-    day = F.regexp_extract(t, _MONTH_TEXT, 2).try_cast("int")
-    year = F.regexp_extract(t, _MONTH_TEXT, 3).try_cast("int")
-    hour = F.regexp_extract(t, _MONTH_TEXT, 4).try_cast("int")
-    minute = F.regexp_extract(t, _MONTH_TEXT, 5).try_cast("int")
-    second = F.regexp_extract(t, _MONTH_TEXT, 6).try_cast("int")
+    day, year, hour, minute, second = part(2), part(3), part(4), part(5), part(6)
     marker = F.lower(F.regexp_extract(t, _MONTH_TEXT, 7))
     hour24 = (
         F.when(marker == "", F.when(hour <= 23, hour))
@@ -44,10 +47,15 @@ def parse_export_time(c: Column | str) -> Column:
     )
     ok = (month > 0) & (minute <= 59) & (second <= 59)
     named = F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour24, minute, second))
-    iso = F.when(t.rlike(_ISO_LIKE), F.regexp_replace(t, r" ?UTC$", "").try_cast("timestamp_ntz"))
+    iso = F.when(t.rlike(_ISO_LIKE), _without_utc(t).try_cast("timestamp_ntz"))
     return F.coalesce(named, iso)
 
 
+def _without_utc(t: Column) -> Column:
+    """The text without a trailing 'UTC' marker (regular expression only when one is there)."""
+    return F.when(t.endswith("UTC"), F.regexp_replace(t, r" ?UTC$", "")).otherwise(t)
+
+
 def is_blank(c: Column | str) -> Column:
     """True when the cell is NULL or only white space."""
     c = _c(c)
@@ -62,16 +70,24 @@ def with_export_time(df, src: str, out: str):
     """
     df = df.withColumn("_tt", trim_ws(F.replace(F.col(src), F.lit(" GMT+0"), F.lit(""))))
     t = F.col("_tt")
+    df = df.withColumn("_tn", t.rlike(_MONTH_TEXT))
+    named_form = F.col("_tn")
+
+    def part(i: int) -> Column:
+        return F.when(named_form, F.regexp_extract(t, _MONTH_TEXT, i).cast("int"))
+
     df = df.withColumns(
         {
-            "_tm": F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.regexp_extract(t, _MONTH_TEXT, 1))).cast("int"),
-            "_td": F.regexp_extract(t, _MONTH_TEXT, 2).try_cast("int"),
-            "_ty": F.regexp_extract(t, _MONTH_TEXT, 3).try_cast("int"),
-            "_th": F.regexp_extract(t, _MONTH_TEXT, 4).try_cast("int"),
-            "_tmi": F.regexp_extract(t, _MONTH_TEXT, 5).try_cast("int"),
-            "_ts": F.regexp_extract(t, _MONTH_TEXT, 6).try_cast("int"),
-            "_tp": F.lower(F.regexp_extract(t, _MONTH_TEXT, 7)),
-            "_tiso": F.when(t.rlike(_ISO_LIKE), F.regexp_replace(t, r" ?UTC$", "").try_cast("timestamp_ntz")),
+            "_tm": F.when(
+                named_form, F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.regexp_extract(t, _MONTH_TEXT, 1)))
+            ).cast("int"),
+            "_td": part(2),
+            "_ty": part(3),
+            "_th": part(4),
+            "_tmi": part(5),
+            "_ts": part(6),
+            "_tp": F.when(named_form, F.lower(F.regexp_extract(t, _MONTH_TEXT, 7))),
+            "_tiso": F.when(~named_form & t.rlike(_ISO_LIKE), _without_utc(t).try_cast("timestamp_ntz")),
         }
     )
     hour, marker = F.col("_th"), F.col("_tp")
@@ -80,4 +96,4 @@ def with_export_time(df, src: str, out: str):
     )
     ok = (F.col("_tm") > 0) & (F.col("_tmi") <= 59) & (F.col("_ts") <= 59)
     named = F.when(ok, F.try_make_timestamp_ntz(F.col("_ty"), F.col("_tm"), F.col("_td"), hour24, F.col("_tmi"), F.col("_ts")))
-    return df.withColumn(out, F.coalesce(named, F.col("_tiso"))).drop("_tt", "_tm", "_td", "_ty", "_th", "_tmi", "_ts", "_tp", "_tiso")
+    return df.withColumn(out, F.coalesce(named, F.col("_tiso"))).drop("_tt", "_tn", "_tm", "_td", "_ty", "_th", "_tmi", "_ts", "_tp", "_tiso")

@@ -36,13 +36,17 @@ def stablecoin_set(spark: SparkSession, root: str) -> DataFrame:
 def normalize_account_export(spark: SparkSession, root: str) -> DataFrame:
     """Legs of vendor "qlue" account-layout exports."""
     case = open_case(spark, root)
-    return normalize.normalize_account_rows(case.raw(T.ACCOUNT_EXPORT), case.ok_manifest, case.symbols).select(*LEG_COLUMNS)
+    return normalize.normalize_account_rows(
+        case.raw(T.ACCOUNT_EXPORT), case.ok_manifest, case.symbols, known_small=case.manifest_is_small
+    ).select(*LEG_COLUMNS)
 
 
 def normalize_utxo_export(spark: SparkSession, root: str) -> DataFrame:
     """Legs of vendor "qlue" UTXO-layout exports."""
     case = open_case(spark, root)
-    return normalize.normalize_utxo_rows(case.raw(T.UTXO_EXPORT), case.ok_manifest, case.symbols).select(*LEG_COLUMNS)
+    return normalize.normalize_utxo_rows(
+        case.raw(T.UTXO_EXPORT), case.ok_manifest, case.symbols, known_small=case.manifest_is_small
+    ).select(*LEG_COLUMNS)
 
 
 def mixed_address_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -55,13 +59,13 @@ def mixed_address_lookup(spark: SparkSession, root: str) -> DataFrame:
 def normalize_mixed_account_export(spark: SparkSession, root: str) -> DataFrame:
     """Legs of vendor "trm" account-model exports."""
     case = open_case(spark, root)
-    return normalize.normalize_mixed_account_rows(case.raw(T.MIXED_EXPORT), case.ok_manifest)
+    return normalize.normalize_mixed_account_rows(case.raw(T.MIXED_EXPORT), case.ok_manifest, known_small=case.manifest_is_small)
 
 
 def normalize_mixed_utxo_export(spark: SparkSession, root: str) -> DataFrame:
     """Legs of vendor "trm" UTXO-model exports."""
     case = open_case(spark, root)
-    return normalize.normalize_mixed_utxo_rows(case.raw(T.MIXED_EXPORT), case.ok_manifest)
+    return normalize.normalize_mixed_utxo_rows(case.raw(T.MIXED_EXPORT), case.ok_manifest, known_small=case.manifest_is_small)
 
 
 def normalize_exports(spark: SparkSession, root: str) -> DataFrame:

@@ -53,6 +53,11 @@ def parse_iso_time(c: Column | str) -> Column:
     return F.when(t.rlike(_ISO_LIKE), F.regexp_replace(t, r" ?UTC$", "").try_cast("timestamp_ntz"))
 
 
+def _small(df: DataFrame, known_small: bool) -> DataFrame:
+    """Broadcast a manifest-derived frame: without a count when its size was already checked."""
+    return F.broadcast(df) if known_small else broadcast_if_small(df)
+
+
 def _stable_fill(usd: Column, asset: Column, value: Column, symbols: list[str]) -> Column:
     return F.when(usd.isNull() & asset.isin(*symbols), value).otherwise(usd)
 
@@ -61,13 +66,15 @@ def _entries_of(entries: DataFrame, export_type: str) -> DataFrame:
     return entries.filter(F.col("export_type") == export_type)
 
 
-def normalize_account_rows(rows: DataFrame, entries: DataFrame, symbols: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+def normalize_account_rows(
+    rows: DataFrame, entries: DataFrame, symbols: list[str], carry: tuple[str, ...] = (), known_small: bool = False
+) -> DataFrame:
     """Vendor "qlue" account-layout rows to legs (one leg per row with a hash).
 
     ``carry`` names manifest columns to keep on every leg (for example a unit key).
     """
     require_columns(rows, "qlue_account")
-    ent = broadcast_if_small(_entries_of(entries, "qlue_account").select("source_file", "blockchain", *carry))
+    ent = _small(_entries_of(entries, "qlue_account").select("source_file", "blockchain", *carry), known_small)
     rows = rows.withColumn("_tx", clean_hash("transaction_hash")).filter(F.col("_tx").isNotNull()).join(ent, "source_file")
     rows = with_export_time(rows, "time_text", "_time")
     rows = rows.withColumns(
@@ -108,10 +115,12 @@ def utxo_direction(c: Column | str) -> Column:
     return F.when(d.isin("in", "input", "incoming"), F.lit("in")).when(d.isin("out", "output", "outgoing"), F.lit("out"))
 
 
-def normalize_utxo_rows(rows: DataFrame, entries: DataFrame, symbols: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+def normalize_utxo_rows(
+    rows: DataFrame, entries: DataFrame, symbols: list[str], carry: tuple[str, ...] = (), known_small: bool = False
+) -> DataFrame:
     """Vendor "qlue" UTXO-layout rows (one per input or output) to legs."""
     require_columns(rows, "qlue_utxo")
-    ent = broadcast_if_small(_entries_of(entries, "qlue_utxo").select("source_file", "blockchain", *carry))
+    ent = _small(_entries_of(entries, "qlue_utxo").select("source_file", "blockchain", *carry), known_small)
     rows = rows.withColumn("_tx", clean_hash("transaction_hash")).filter(F.col("_tx").isNotNull()).join(ent, "source_file")
     rows = with_export_time(rows, "time_text", "_time")
     rows = rows.withColumns(
@@ -184,21 +193,25 @@ def _trm_transfers(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.join(files, "source_file", "left_semi").filter((_row_kind() == "transfer") & tx.isNotNull())
 
 
-def _trm_files(entries: DataFrame, model: str) -> DataFrame:
+def _trm_files(entries: DataFrame, model: str, known_small: bool) -> DataFrame:
     ent = entries.filter((F.col("export_type") == "trm") & (F.col("tx_model") == model))
-    return broadcast_if_small(ent.select("source_file"))
+    return _small(ent.select("source_file").distinct(), known_small)
 
 
-def _replicate_per_entry(legs: DataFrame, entries: DataFrame, model: str, carry: tuple[str, ...] = ()) -> DataFrame:
+def _replicate_per_entry(
+    legs: DataFrame, entries: DataFrame, model: str, carry: tuple[str, ...] = (), known_small: bool = False
+) -> DataFrame:
     """Repeat each file's legs once per ok entry that registers the file, keeping ``carry`` columns."""
     ent = entries.filter((F.col("export_type") == "trm") & (F.col("tx_model") == model))
-    return legs.join(broadcast_if_small(ent.select("source_file", *carry)), "source_file")
+    return legs.join(_small(ent.select("source_file", *carry), known_small), "source_file")
 
 
-def normalize_mixed_account_rows(rows: DataFrame, entries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def normalize_mixed_account_rows(
+    rows: DataFrame, entries: DataFrame, carry: tuple[str, ...] = (), known_small: bool = False
+) -> DataFrame:
     """Vendor "trm" account-model transfer rows to legs, labelled from the file's address rows."""
     require_columns(rows, "trm")
-    files = _trm_files(entries, "account")
+    files = _trm_files(entries, "account", known_small)
     lookup = mixed_address_lookup(rows, files)
     transfers = _trm_transfers(rows, files).select(
         "source_file",
@@ -241,7 +254,7 @@ def normalize_mixed_account_rows(rows: DataFrame, entries: DataFrame, carry: tup
             "asset", "value", "usd",
         )
     )
-    return _replicate_per_entry(legs, entries, "account", carry).select(*LEG_COLUMNS, *carry)
+    return _replicate_per_entry(legs, entries, "account", carry, known_small).select(*LEG_COLUMNS, *carry)
 
 
 def _joined_list(c: Column) -> Column:
@@ -250,10 +263,12 @@ def _joined_list(c: Column) -> Column:
     return F.when(s != "", s)
 
 
-def normalize_mixed_utxo_rows(rows: DataFrame, entries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def normalize_mixed_utxo_rows(
+    rows: DataFrame, entries: DataFrame, carry: tuple[str, ...] = (), known_small: bool = False
+) -> DataFrame:
     """Vendor "trm" UTXO-model transfer rows to one leg per (file, transaction)."""
     require_columns(rows, "trm")
-    files = _trm_files(entries, "utxo")
+    files = _trm_files(entries, "utxo", known_small)
     lookup = mixed_address_lookup(rows, files)
     transfers = _trm_transfers(rows, files).select(
         "source_file",
@@ -299,7 +314,7 @@ def normalize_mixed_utxo_rows(rows: DataFrame, entries: DataFrame, carry: tuple[
         null_of("string").alias("direction"),
         "asset", "value", "usd",
     )
-    return _replicate_per_entry(legs, entries, "utxo", carry).select(*LEG_COLUMNS, *carry)
+    return _replicate_per_entry(legs, entries, "utxo", carry, known_small).select(*LEG_COLUMNS, *carry)
 
 
 def normalize_exports(
@@ -309,15 +324,21 @@ def normalize_exports(
     ok_manifest: DataFrame,
     symbols: list[str],
     carry: tuple[str, ...] = (),
+    known_small: bool = False,
 ) -> DataFrame:
-    """All registered exports as one bag of legs with the fixed 19-column schema (plus ``carry``)."""
+    """All registered exports as one bag of legs with the fixed 19-column schema (plus ``carry``).
+
+    ``known_small`` says the manifest's size was already checked against the
+    broadcast bound, so its frames are broadcast without counting them again.
+    """
     cols = [*LEG_COLUMNS, *carry]
+    k = known_small
     return union_all(
         [
-            normalize_account_rows(account_rows, ok_manifest, symbols, carry).select(*cols),
-            normalize_utxo_rows(utxo_rows, ok_manifest, symbols, carry).select(*cols),
-            normalize_mixed_account_rows(mixed_rows, ok_manifest, carry).select(*cols),
-            normalize_mixed_utxo_rows(mixed_rows, ok_manifest, carry).select(*cols),
+            normalize_account_rows(account_rows, ok_manifest, symbols, carry, k).select(*cols),
+            normalize_utxo_rows(utxo_rows, ok_manifest, symbols, carry, k).select(*cols),
+            normalize_mixed_account_rows(mixed_rows, ok_manifest, carry, k).select(*cols),
+            normalize_mixed_utxo_rows(mixed_rows, ok_manifest, carry, k).select(*cols),
         ]
     )
 

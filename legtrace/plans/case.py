@@ -50,7 +50,9 @@ class Case:
 
     # ---- raw inputs -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
-        return T.read_table(self.spark, self.root, name)
+        """A raw table; export tables are spread over the cores when they arrive in few partitions."""
+        df = T.read_table(self.spark, self.root, name)
+        return T.spread(df) if name in T.EXPORT_TABLES else df
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -62,6 +64,13 @@ class Case:
         """Entries that may be normalized."""
         return manifest_ops.ok_entries(self.manifest)
 
+    @cached_property
+    def manifest_is_small(self) -> bool:
+        """Whether the stored manifest fits the broadcast bound (checked once per case)."""
+        from legtrace.operators.common import BROADCAST_ROW_LIMIT
+
+        return self.manifest.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+
     @cached_property
     def stablecoin_frame(self) -> DataFrame:
         return stablecoins.stablecoin_set(self.raw(T.STABLECOIN_LINES))
@@ -84,7 +93,8 @@ class Case:
         replacing the previous run's version by a new commit.
         """
         legs = normalize_exports(
-            self.raw(T.ACCOUNT_EXPORT), self.raw(T.UTXO_EXPORT), self.raw(T.MIXED_EXPORT), self.ok_manifest, self.symbols
+            self.raw(T.ACCOUNT_EXPORT), self.raw(T.UTXO_EXPORT), self.raw(T.MIXED_EXPORT), self.ok_manifest, self.symbols,
+            known_small=self.manifest_is_small,
         )
         path = versioned.replace_table(legs, legs_table_path(self.home), partition_by=["vendor", "tx_model"])
         return self.spark.read.parquet(path).select(*LEG_COLUMNS)

@@ -33,6 +33,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's cores when its scan yields fewer partitions than that.
+
+    A small export stored as one Parquet row group is read by a single task,
+    and normalization is per-row CPU work; an even round-robin spread lets
+    every core share it. Inputs already split into at least as many
+    partitions as there are cores (every large input) are returned unchanged,
+    so no shuffle is added where it would not pay.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Cheap identity of a set of input datasets: file names, sizes and modification times.
 
