@@ -60,19 +60,22 @@ def deposit_exposure_by_service(tx: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_tx_by_service(tx: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_tx_by_service(tx: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Per chain and recipient service: exact leg count and an estimate of distinct transactions.
 
-    The estimate is HyperLogLog++ with a 0.5% relative standard deviation; below
-    100 distinct values the sketch is exact in practice, and the count is taken
-    exactly there so small groups never show estimation noise.
+    The estimate is an Apache DataSketches HLL sketch with 2^16 registers: it
+    counts exactly while a group is small (the sketch keeps the hashes
+    themselves) and stays within a fraction of a percent beyond that. Sketches
+    are mergeable, so a dashboard can keep them per day and combine any range.
     """
     d = deposit_legs(tx).select("chain", F.coalesce(recipient_service(tx), F.lit("Unknown")).alias("recipient_service"), "tx_hash")
     g = d.groupBy("chain", "recipient_service").agg(
         F.count(F.lit(1)).alias("transfer_rows"),
-        F.approx_count_distinct("tx_hash", rsd).alias("_approx"),
+        F.hll_sketch_agg("tx_hash", lg_config_k).alias("_sketch"),
+    )
+    return g.select(
+        "chain", "recipient_service", "transfer_rows", F.hll_sketch_estimate("_sketch").cast("double").alias("approx_distinct_transactions")
     )
-    return g.select("chain", "recipient_service", "transfer_rows", F.col("_approx").cast("double").alias("approx_distinct_transactions"))
 
 
 DORMANT_COLUMNS = [

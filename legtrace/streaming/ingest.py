@@ -78,7 +78,16 @@ def read_units(spark: SparkSession, table: str, schema) -> DataFrame:
 
 
 def raw_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """A file stream over a landing folder, oldest file first, one file per micro-batch."""
+    """A file stream over a landing folder, oldest file first, one file per micro-batch.
+
+    A landing folder that nothing has arrived in yet is created empty, so the
+    stream can start before the first file of its layout.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        fs.mkdirs(p)
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
