@@ -124,7 +124,7 @@ def transfer_base(spark: SparkSession, root: str) -> DataFrame:
 
 def utxo_label_entries(spark: SparkSession, root: str) -> DataFrame:
     """UTXO transaction labels split into entries."""
-    return entries.utxo_label_entries(open_case(spark, root).base).select("label_owner_id", "tx_hash", "entry_raw", "entry_index")
+    return entries.utxo_label_entries(open_case(spark, root).entries)
 
 
 def label_entry_parse(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ to its legs later. Entries get a global id in (owner, text) order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legtrace.functions.labels import with_entry_parse as add_entry_parse
@@ -35,17 +35,20 @@ def utxo_labels(base: DataFrame) -> DataFrame:
     )
 
 
-def utxo_label_entries(base: DataFrame) -> DataFrame:
-    """The comma-separated pieces of each UTXO transaction label, indexed per transaction by text."""
-    pieces = (
+def utxo_label_pieces(base: DataFrame) -> DataFrame:
+    """The comma-separated pieces of each UTXO transaction label (one row per piece, not yet indexed)."""
+    return (
         utxo_labels(base)
         .select("tx_hash", "chain", "asset_context", F.explode(F.split("transfer_label", ENTRY_SEPARATOR)).alias("_p"))
         .select("tx_hash", "chain", "asset_context", clean_text("_p").alias("entry_raw"))
         .filter(F.col("entry_raw").isNotNull())
         .withColumn("label_owner_id", F.concat(F.lit("utxo:"), F.col("tx_hash")))
     )
-    w = Window.partitionBy("label_owner_id").orderBy("entry_raw")
-    return pieces.withColumn("entry_index", F.row_number().over(w).cast("long"))
+
+
+def utxo_label_entries(entries: DataFrame) -> DataFrame:
+    """The pieces of each UTXO transaction label with their index within the transaction."""
+    return entries.filter(F.col("owner_transfer_row_id").isNull()).select("label_owner_id", "tx_hash", "entry_raw", "entry_index")
 
 
 def label_entry_sources(base: DataFrame) -> DataFrame:
@@ -57,19 +60,17 @@ def label_entry_sources(base: DataFrame) -> DataFrame:
         "format",
         "chain",
         F.col("transfer_label").alias("entry_raw"),
-        F.lit(1).cast("long").alias("entry_index"),
         F.col("asset").alias("asset_context"),
         F.col("amount_value").alias("_owner_amount"),
         F.col("ts").alias("_owner_ts"),
     )
-    utxo = utxo_label_entries(base).select(
+    utxo = utxo_label_pieces(base).select(
         "label_owner_id",
         F.lit(None).cast("long").alias("owner_transfer_row_id"),
         "tx_hash",
         F.lit("qlue_utxo").alias("format"),
         "chain",
         "entry_raw",
-        "entry_index",
         "asset_context",
         F.lit(None).cast("double").alias("_owner_amount"),
         F.lit(None).cast("timestamp_ntz").alias("_owner_ts"),
@@ -92,16 +93,24 @@ def label_entry_parse(base: DataFrame) -> DataFrame:
 
 
 def number_entries(base: DataFrame, store) -> DataFrame:
-    """All entries with their global ``entry_id`` and parse, stored once.
-
-    Ids follow (owner, text) in binary order, ties by index. Internal columns
-    ``asset_context``, ``_owner_amount`` and ``_owner_ts`` stay on the stored
-    table so leg-owned entries never need to look their leg up again.
+    """All entries with their global ``entry_id``, index within the owner and parse, stored once.
+
+    Ids follow (owner, text) in binary order; equal texts of one owner take
+    consecutive ids. Because an owner's entries are consecutive, the index
+    within the owner is the id minus the owner's first id plus one: no window
+    over owners is needed, so an owner with very many entries costs nothing
+    special. Internal columns ``asset_context``, ``_owner_amount`` and
+    ``_owner_ts`` stay on the stored table so leg-owned entries never look
+    their leg up again.
     """
     src = label_entry_sources(base)
-    order = [(F.col("label_owner_id"), True, True), (F.col("entry_raw"), True, True), (F.col("entry_index"), True, True)]
+    order = [(F.col("label_owner_id"), True, True), (F.col("entry_raw"), True, True)]
     numbered = number_rows(src, order, "entry_id", store, "entry_sources")
-    return with_entry_parse(numbered)
+    first = numbered.groupBy("label_owner_id").agg(F.min("entry_id").alias("_first"))
+    indexed = numbered.join(first, "label_owner_id").withColumn(
+        "entry_index", (F.col("entry_id") - F.col("_first") + F.lit(1)).cast("long")
+    ).drop("_first")
+    return with_entry_parse(indexed)
 
 
 def label_entries(entries: DataFrame) -> DataFrame:

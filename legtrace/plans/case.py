@@ -109,11 +109,11 @@ class Case:
 
     @cached_property
     def entries(self) -> DataFrame:
-        return entries.number_entries(self.base, self._write)
+        return self._write(entries.number_entries(self.base, self._write), "label_entries")
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return self._write(matching.label_candidates(self.entries, self.base), "label_candidates")
+        return self._write(matching.label_candidates(self.entries, self.base, self._write), "label_candidates")
 
     @cached_property
     def resolution(self) -> DataFrame:
