@@ -245,11 +245,12 @@ def with_address_parse(df, label: str, asset: str, prefix: str):
             .when(token.isNotNull() & tail.isNull(), F.lit("parsed_inferred_asset"))
             .when(types.isNotNull() | cp.isNotNull() | value.isNotNull(), F.lit("parsed"))
             .otherwise(F.lit("malformed")),
-            f"_{p}_low_types": low_types,
+            # The keyword items, split once: '/' and '\' both separate.
+            f"_{p}_low_types": F.split(low_types, r"[/\\]"),
         }
     )
     lt = F.col(f"_{p}_low_types")
-    flags = {f"{p}_is_{k}": lt.rlike(r"(^|[/\\])" + k + r"(\z|[/\\])") for k in ("ve", "da", "ta", "cc", "va")}
+    flags = {f"{p}_is_{k}": F.array_contains(lt, k) for k in ("ve", "da", "ta", "cc", "va")}
     return df.withColumns(flags).drop(f"_{p}_paren", f"_{p}_token", f"_{p}_tail", f"_{p}_low_types")
 
 
