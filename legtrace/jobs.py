@@ -489,3 +489,8 @@ def incremental_leg_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_legs(
         spark, table, case.raw(T.ACCOUNT_EXPORT), case.raw(T.UTXO_EXPORT), case.raw(T.MIXED_EXPORT), case.ok_manifest, case.symbols
     )
+
+
+def service_flow_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Deposits per chain, service, asset and day with gross and stolen sums."""
+    return reports.service_flow_timeline(open_case(spark, root).transactions)

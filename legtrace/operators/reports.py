@@ -210,3 +210,27 @@ def resolution_exceptions(resolution: DataFrame) -> DataFrame:
     return resolution.filter(
         (F.col("entry_resolution_status") != "assigned") | (F.col("ambiguous_row_count") > 0) | (F.col("assigned_row_count") == 0)
     )
+
+
+def service_flow_timeline(tx: DataFrame) -> DataFrame:
+    """Per chain, recipient service, asset and day: deposit legs, transactions and gross and stolen sums.
+
+    Shows when traced value reached each deposit service. Legs without a time
+    are left out (they have no day); sums skip NULLs and are NULL when every
+    value is NULL.
+    """
+    d = deposit_legs(tx).filter(F.col("ts").isNotNull()).select(
+        "chain",
+        F.coalesce(recipient_service(tx), F.lit("Unknown")).alias("recipient_service"),
+        "asset",
+        F.to_date("ts").cast("timestamp_ntz").alias("day"),
+        "tx_hash", "amount_value", "amount_usd_value", "stolen_amount_value", "stolen_amount_usd_value",
+    )
+    return d.groupBy("chain", "recipient_service", "asset", "day").agg(
+        F.count(F.lit(1)).alias("transfer_rows"),
+        F.countDistinct("tx_hash").alias("distinct_transactions"),
+        F.sum("amount_value").alias("gross_amount_value"),
+        F.sum("amount_usd_value").alias("gross_amount_usd_value"),
+        F.sum("stolen_amount_value").alias("stolen_amount_value"),
+        F.sum("stolen_amount_usd_value").alias("stolen_amount_usd_value"),
+    )
