@@ -19,6 +19,25 @@ from pyspark.sql import types as T
 
 # Largest number of ranges whose offsets are broadcast to every task.
 MAX_RANGES = 1_000_000
+# Bytes of input per range: small enough to sort in one task's memory without much spilling.
+TARGET_RANGE_BYTES = 256 * 1024 * 1024
+
+
+def range_count(df: DataFrame, target_bytes: int = TARGET_RANGE_BYTES) -> int:
+    """How many ranges to cut ``df`` into: its estimated size over ``target_bytes``.
+
+    Adaptive execution merges small shuffle partitions but never splits range
+    partitions, so the count must follow the data: the session's shuffle
+    partition setting is the floor, Catalyst's size estimate of the input
+    (exact for stored Parquet stages) sets the rest.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return floor
+    return max(floor, min(MAX_RANGES, -(-size // target_bytes)))
 
 
 def assign_ranges(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
@@ -38,7 +57,7 @@ def assign_ranges(df: DataFrame, order: list[Column], partitions: int | None = N
             sort.append(k.asc_nulls_last() if nulls_last else k.asc_nulls_first())
         else:
             sort.append(k.desc_nulls_last() if nulls_last else k.desc_nulls_first())
-    ranged = keyed.repartitionByRange(partitions, *sort) if partitions else keyed.repartitionByRange(*sort)
+    ranged = keyed.repartitionByRange(partitions or range_count(df), *sort)
     pid = F.spark_partition_id()
     return (
         ranged.sortWithinPartitions(*sort)
