@@ -454,7 +454,9 @@ def build_case_tables(spark: SparkSession, root: str) -> DataFrame:
 
     case = open_case(spark, root)
     case.legs  # normalization writes the legs table the build starts from
-    return build.build_case_tables(build.from_stored_legs(case))
+    build.read_legs_table(spark, case.home)  # fails clearly when there is no stored legs table
+    # The open case reads its legs back from that stored table, so its stored stages are reused.
+    return build.build_case_tables(case)
 
 
 def report_sources_refresh(spark: SparkSession, root: str) -> DataFrame:
