@@ -52,9 +52,19 @@ class StageStore:
         return posixpath.join(self.folder, name)
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` once and return a DataFrame reading the written copy."""
-        w = df.write.mode("error")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
+        """Write ``df`` once and return a DataFrame reading the written copy.
+
+        The write's Spark jobs carry the stage name as their description, so
+        event logs and monitoring show which stage a job belongs to.
+        """
+        sc = self.spark.sparkContext
+        previous = sc.getLocalProperty("spark.job.description")
+        sc.setJobDescription(f"legtrace stage {name}")
+        try:
+            w = df.write.mode("error")
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.parquet(self.path(name))
+        finally:
+            sc.setJobDescription(previous)
         return self.spark.read.parquet(self.path(name))

@@ -39,8 +39,32 @@ def canon(rows, cols, keep=None):
     return Counter(tuple(_norm(r[i]) for i in idx) for r in rows)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9)
+    return x == y
+
+
+def _reconcile(a: Counter, b: Counter) -> tuple[Counter, Counter]:
+    """Drop pairs of rows that differ only in float values within a relative 1e-7 (summation order)."""
+    only_a, only_b = a - b, b - a
+    if not only_a or not only_b:
+        return only_a, only_b
+    left = list(only_a.elements())
+    right = list(only_b.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if len(row) == len(other) and all(_close(x, y) for x, y in zip(row, other)):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
 def diff(spark_df, folder: str, sql: str, ignore: tuple[str, ...] = ()):
-    """(only in spark, only in duckdb, compared columns)."""
+    """(only in spark, only in duckdb, compared columns); floats compared to a relative 1e-7."""
     dcols, drows = duck_rows(folder, sql)
     scols = spark_df.columns
     keep = [c for c in scols if c not in ignore]
@@ -50,4 +74,5 @@ def diff(spark_df, folder: str, sql: str, ignore: tuple[str, ...] = ()):
     srows = [tuple(r) for r in spark_df.collect()]
     a = canon(srows, scols, keep)
     b = canon(drows, dcols, keep)
-    return a - b, b - a, keep
+    only_a, only_b = _reconcile(a, b)
+    return only_a, only_b, keep

@@ -21,6 +21,13 @@ PAIRS = [
     ("label_owner_summary", S.LABEL_OWNER_SUMMARY_SQL),
     ("theft_numbering", S.THEFT_NUMBERING_SQL),
     ("transactions", S.TRANSACTIONS_SQL),
+    ("legacy_leg_stolen", S.LEGACY_LEG_STOLEN_SQL),
+    ("legacy_parsed_labels", S.LEGACY_PARSED_LABELS_SQL),
+    ("exposure_by_service_asset", S.EXPOSURE_BY_SERVICE_ASSET_SQL),
+    ("deposit_address_exposure", S.DEPOSIT_ADDRESS_EXPOSURE_SQL),
+    ("daily_flows", S.DAILY_FLOWS_SQL),
+    ("deposit_exposure_by_service", S.DEPOSIT_EXPOSURE_BY_SERVICE_SQL),
+    ("cross_chain_tx_legs", S.CROSS_CHAIN_TX_LEGS_SQL),
 ]
 
 # Columns that carry leg or entry ids. Legs equal in every numbering key may
