@@ -28,6 +28,15 @@ PAIRS = [
     ("daily_flows", S.DAILY_FLOWS_SQL),
     ("deposit_exposure_by_service", S.DEPOSIT_EXPOSURE_BY_SERVICE_SQL),
     ("cross_chain_tx_legs", S.CROSS_CHAIN_TX_LEGS_SQL),
+    ("tx_leg_counts", S.TX_LEG_COUNTS_SQL),
+    ("leg_field_status_profile", S.LEG_FIELD_STATUS_PROFILE_SQL),
+    ("label_text_cleaning", S.LABEL_TEXT_CLEANING_SQL),
+    ("address_label_parse", S.ADDRESS_LABEL_PARSE_SQL),
+    ("chain_picker", S.CHAIN_PICKER_SQL),
+    ("cross_chain_pairs", S.CROSS_CHAIN_PAIRS_SQL),
+    ("theft_transactions", S.THEFT_TRANSACTIONS_SQL),
+    ("deposit_transactions", S.DEPOSIT_TRANSACTIONS_SQL),
+    ("victim_transactions", S.VICTIM_TRANSACTIONS_SQL),
 ]
 
 # Columns that carry leg or entry ids. Legs equal in every numbering key may
@@ -41,8 +50,7 @@ ID_COLUMNS = (
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_sample_case_matches_sql(spark, data_dir, name, sql):
     folder = f"{data_dir}/sf0.01"
-    ignore = ("tx_label_leg_match_reason",) if name == "transactions" else ()
-    only_spark, only_sql, _ = TC.diff(getattr(jobs, name)(spark, folder), folder, sql, ignore)
+    only_spark, only_sql, _ = TC.diff(getattr(jobs, name)(spark, folder), folder, sql)
     assert not only_spark and not only_sql, (list(only_spark)[:3], list(only_sql)[:3])
 
 
