@@ -37,6 +37,19 @@ PAIRS = [
     ("theft_transactions", S.THEFT_TRANSACTIONS_SQL),
     ("deposit_transactions", S.DEPOSIT_TRANSACTIONS_SQL),
     ("victim_transactions", S.VICTIM_TRANSACTIONS_SQL),
+    ("qa_row_counts", S.QA_ROW_COUNTS_SQL),
+    ("qa_null_profile", S.QA_NULL_PROFILE_SQL),
+    ("qa_timestamp_quality", S.QA_TIMESTAMP_QUALITY_SQL),
+    ("qa_failed_service_extraction", S.QA_FAILED_SERVICE_EXTRACTION_SQL),
+    ("qa_totals_by_asset", S.QA_TOTALS_BY_ASSET_SQL),
+    ("qa_raw_vs_parsed_deposit_counts", S.QA_RAW_VS_PARSED_DEPOSIT_COUNTS_SQL),
+    ("qa_theft_id_summary", S.QA_THEFT_ID_SUMMARY_SQL),
+    ("qa_theft_id_validation", S.QA_THEFT_ID_VALIDATION_SQL),
+    ("qa_cross_chain_address_labels", S.QA_CROSS_CHAIN_ADDRESS_LABELS_SQL),
+    ("qa_cross_chain_label_groups", S.QA_CROSS_CHAIN_LABEL_GROUPS_SQL),
+    ("qa_service_da_dropdown", S.QA_SERVICE_DA_DROPDOWN_SQL),
+    ("resolution_exceptions", S.RESOLUTION_EXCEPTIONS_SQL),
+    ("qa_summary", S.QA_SUMMARY_SQL),
 ]
 
 # Columns that carry leg or entry ids. Legs equal in every numbering key may
