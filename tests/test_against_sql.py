@@ -50,6 +50,21 @@ PAIRS = [
     ("qa_service_da_dropdown", S.QA_SERVICE_DA_DROPDOWN_SQL),
     ("resolution_exceptions", S.RESOLUTION_EXCEPTIONS_SQL),
     ("qa_summary", S.QA_SUMMARY_SQL),
+    ("normalize_account_export", S.NORMALIZE_ACCOUNT_EXPORT_SQL),
+    ("normalize_utxo_export", S.NORMALIZE_UTXO_EXPORT_SQL),
+    ("normalize_mixed_account_export", S.NORMALIZE_MIXED_ACCOUNT_EXPORT_SQL),
+    ("normalize_mixed_utxo_export", S.NORMALIZE_MIXED_UTXO_EXPORT_SQL),
+    ("mixed_address_lookup", S.MIXED_ADDRESS_LOOKUP_SQL),
+    ("primary_entry_per_leg", S.PRIMARY_ENTRY_PER_LEG_SQL),
+    ("stolen_value_per_leg", S.STOLEN_VALUE_PER_LEG_SQL),
+    ("leg_label_status", S.LEG_LABEL_STATUS_SQL),
+    ("utxo_label_entries", S.UTXO_LABEL_ENTRIES_SQL),
+    ("cross_chain_summary", S.CROSS_CHAIN_SUMMARY_SQL),
+    ("cross_chain_warnings", S.CROSS_CHAIN_WARNINGS_SQL),
+    ("legs_by_chain", S.LEGS_BY_CHAIN_SQL),
+    ("owner_coverage", S.OWNER_COVERAGE_SQL),
+    ("qa_multi_leg_summary", S.QA_MULTI_LEG_SUMMARY_SQL),
+    ("qa_known_hash_validation", S.QA_KNOWN_HASH_VALIDATION_SQL),
 ]
 
 # Columns that carry leg or entry ids. Legs equal in every numbering key may
