@@ -65,6 +65,8 @@ PAIRS = [
     ("owner_coverage", S.OWNER_COVERAGE_SQL),
     ("qa_multi_leg_summary", S.QA_MULTI_LEG_SUMMARY_SQL),
     ("qa_known_hash_validation", S.QA_KNOWN_HASH_VALIDATION_SQL),
+    ("cross_chain_conflicts", S.CROSS_CHAIN_CONFLICTS_SQL),
+    ("dormant_asset_locations", S.DORMANT_ASSET_LOCATIONS_SQL),
 ]
 
 # Columns that carry leg or entry ids. Legs equal in every numbering key may
