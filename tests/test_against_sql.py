@@ -67,6 +67,7 @@ PAIRS = [
     ("qa_known_hash_validation", S.QA_KNOWN_HASH_VALIDATION_SQL),
     ("cross_chain_conflicts", S.CROSS_CHAIN_CONFLICTS_SQL),
     ("dormant_asset_locations", S.DORMANT_ASSET_LOCATIONS_SQL),
+    ("issue_rows", S.ISSUE_ROWS_SQL),
 ]
 
 # Columns that carry leg or entry ids. Legs equal in every numbering key may
