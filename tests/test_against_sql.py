@@ -68,6 +68,10 @@ PAIRS = [
     ("cross_chain_conflicts", S.CROSS_CHAIN_CONFLICTS_SQL),
     ("dormant_asset_locations", S.DORMANT_ASSET_LOCATIONS_SQL),
     ("issue_rows", S.ISSUE_ROWS_SQL),
+    ("export_time_quality", S.EXPORT_TIME_QUALITY_SQL),
+    ("legacy_chain_from_file_name", S.LEGACY_CHAIN_FROM_FILE_NAME_SQL),
+    ("label_entry_parse", S.LABEL_ENTRY_PARSE_SQL),
+    ("cross_chain_outliers", S.CROSS_CHAIN_OUTLIERS_SQL),
 ]
 
 # Columns that carry leg or entry ids. Legs equal in every numbering key may
