@@ -1,0 +1,29 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from legtrace.plans.storage import StageStore
+
+
+def connected_components(links: DataFrame, store: StageStore, name: str) -> DataFrame:
+    """node and ``label`` (the smallest node reachable) of every node in ``links`` (a, b).
+
+    Each step takes the smallest label among a node's neighbours and then the
+    label of that label, so long chains halve. Every step is written, and the
+    steps end when no label changes.
+    """
+    both = store.write(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), f"{name}-links")
+    labels = store.write(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("label")), f"{name}-0")
+    step = 0
+    while True:
+        step += 1
+        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
+        lower = labels.join(near, "node").select("node", F.least("label", "near").alias("new"), F.col("label").alias("old"))
+        jump = labels.select(F.col("node").alias("new"), F.col("label").alias("jumped"))
+        now = store.write(lower.join(jump, "new").select("node", F.least("new", "jumped").alias("label"), "old"), f"{name}-{step}")
+        labels = now.select("node", "label")
+        if now.where(F.col("label") != F.col("old")).isEmpty():
+            return labels

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legtrace.llm import decontamination, packing, token_files
+from legtrace.llm import decontamination, near_dedup, packing, quality, token_files, toxicity
 from legtrace.plans.storage import StageStore
 
 END_ID = 2
@@ -47,3 +47,29 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of training sequences of at most 4096 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), END_ID)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group of documents whose word pairs are at least 80 per cent alike, through any chain of links."""
+    return near_dedup.near_duplicates(spark, table(spark, folder, "documents"), width=2)
+
+
+def _held_out(parts: int, part: int):
+    """Whether a document belongs to the part that nothing is learnt from."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(parts)) == part
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability of good quality, learnt from four fifths of the labelled documents."""
+    features = StageStore(spark).write(quality.document_statistics(table(spark, folder, "documents")), "statistics")
+    labels = table(spark, folder, "labels").where(~_held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.score(features, quality.fit(features, labels))
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the share of toxic votes of its nearest examples, learnt from two thirds of the labelled documents."""
+    documents = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").where(~_held_out(3, 1)).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(documents, toxicity.fit(spark, documents, labels))
+    return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
