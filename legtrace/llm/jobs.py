@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legtrace.llm import decontamination, near_dedup, packing, quality, token_files, toxicity
+from legtrace.llm import decontamination, language_model, near_dedup, packing, quality, token_files, toxicity
 from legtrace.plans.storage import StageStore
 
 END_ID = 2
@@ -73,3 +73,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").where(~_held_out(3, 1)).select("doc_id", F.col("toxic").alias("label"))
     scored = toxicity.score(documents, toxicity.fit(spark, documents, labels))
     return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability by a word-pair model and by single words, learnt from six sevenths of the documents."""
+    scored = language_model.score_corpus(spark, table(spark, folder, "documents"), ~_held_out(7, 2))
+    return scored.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
