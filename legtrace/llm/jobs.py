@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legtrace.llm import decontamination, language_model, near_dedup, packing, quality, token_files, toxicity
+from legtrace.llm import decontamination, fingerprints, language_model, near_dedup, packing, quality, token_files, toxicity
 from legtrace.plans.storage import StageStore
 
 END_ID = 2
@@ -79,3 +79,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its log10 probability by a word-pair model and by single words, learnt from six sevenths of the documents."""
     scored = language_model.score_corpus(spark, table(spark, folder, "documents"), ~_held_out(7, 2))
     return scored.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its fingerprint and how alike those of an edit of it and of the next document are."""
+    parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return fingerprints.edited_neighbours(table(spark, folder, "documents"), parts)
