@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legtrace.llm import decontamination, fingerprints, language_model, near_dedup, packing, quality, token_files, toxicity
+from legtrace.llm import decontamination, fingerprints, language_model, licenses, near_dedup, packing, quality, token_files, toxicity
 from legtrace.plans.storage import StageStore
 
 END_ID = 2
@@ -85,3 +85,15 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its fingerprint and how alike those of an edit of it and of the next document are."""
     parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     return fingerprints.edited_neighbours(table(spark, folder, "documents"), parts)
+
+
+def page_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawled page, the licence that it states or that its site's directories agree on.
+
+    A page's path is its URL without scheme, query and fragment; its lines are the texts between tags.
+    """
+    pages = table(spark, folder, "pages")
+    path = F.regexp_replace(F.regexp_replace(F.trim("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://(www\.)?", ""), r"[?#].*$|/+$", "")
+    files = pages.select("page_id", path.alias("path"), F.regexp_replace("html", "<[^>]*>", "\n").alias("text"))
+    found = licenses.scan_licenses(spark, files.select("path", "text"))
+    return files.select("page_id", "path").join(found, "path", "left").select("page_id", "path", "licence", "cosine", "declared", "directory")
