@@ -132,82 +132,6 @@ def parse_address_label(label: Column, asset_context: Column) -> AddressParse:
     )
 
 
-@dataclass(frozen=True)
-class EntryParse:
-    """Parsed parts of a transfer label entry."""
-
-    actions: Column
-    counterparty: Column
-    value: Column
-    asset: Column
-    status: Column
-    has_deposit: Column
-    has_withdrawal: Column
-    has_theft: Column
-    is_cross_chain: Column
-    cc_id: Column
-    cc_direction: Column
-    scope: Column
-    side_hint: Column
-
-
-def parse_entry(entry: Column, asset_context: Column, fmt: Column) -> EntryParse:
-    """Parse one transfer label entry.
-
-    ``[D] OKX (0.5 BTC)`` is a deposit of 0.5 BTC to OKX; ``0.25`` is a bare
-    value in the leg's asset; ``[CC:12:OUT]`` tags the outgoing side of
-    cross-chain movement 12. A UTXO cross-chain entry describes a whole side of
-    its transaction (scope ``utxo_side``); every other entry describes one leg.
-    """
-    text = trim_ws(F.coalesce(entry, F.lit("")))
-    actions = leading_types(text)
-    cp_raw = counterparty_raw(text)
-    cp = with_letter(cp_raw)
-    paren = final_paren(text)
-    token = value_token(paren)
-    tail = token_tail(paren, token)
-    plain = F.when(is_plain_number(text), clean_text(text))
-    plain_value = number_token_to_double(plain)
-    value = F.coalesce(number_token_to_double(token), plain_value)
-    asset = (
-        F.when(token.isNotNull(), F.when(tail.isNull(), asset_context).otherwise(F.upper(tail)))
-        .when(plain_value.isNotNull(), asset_context)
-    )
-    status = (
-        F.when(entry.isNull(), F.lit("unlabeled"))
-        .when(paren.isNotNull() & token.isNull() & plain_value.isNull(), F.lit("malformed"))
-        .when(plain_value.isNotNull(), F.lit("parsed_inferred_asset"))
-        .when(
-            actions.isNotNull() | cp.isNotNull() | value.isNotNull(),
-            F.when(token.isNotNull() & tail.isNull(), F.lit("parsed_inferred_asset")).otherwise(F.lit("parsed")),
-        )
-        .otherwise(F.lit("malformed"))
-    )
-    low = F.lower(F.coalesce(actions, F.lit("")))
-    cc_regex = _CROSS_CHAIN.replace("($|", r"(\z|")
-    is_cc = low.rlike(cc_regex)
-    cc_id = F.when(is_cc, F.regexp_extract(low, cc_regex, 2).try_cast("int"))
-    cc_dir = F.upper(clean_text(F.regexp_extract(low, cc_regex, 3)))
-    has_w = has_item(actions, "w")
-    side = F.when(fmt == "qlue_utxo", F.when(is_cc, F.lit("utxo_side")).otherwise(F.lit("leg"))).otherwise(F.lit("leg"))
-    hint = F.when((fmt == "qlue_utxo") & is_cc, F.lower(cc_dir)).when(has_w, F.lit("in")).otherwise(F.lit("out"))
-    return EntryParse(
-        actions=actions,
-        counterparty=cp,
-        value=value,
-        asset=asset,
-        status=status,
-        has_deposit=has_item(actions, "d"),
-        has_withdrawal=has_w,
-        has_theft=has_item(actions, "theft"),
-        is_cross_chain=is_cc,
-        cc_id=cc_id,
-        cc_direction=cc_dir,
-        scope=side,
-        side_hint=hint,
-    )
-
-
 def with_address_parse(df, label: str, asset: str, prefix: str):
     """Add the address-label parse of column ``label`` as ``<prefix>_*`` columns.
 

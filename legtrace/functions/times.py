@@ -28,29 +28,6 @@ _MONTH_TEXT = r"^([A-Za-z]+)\s+(\d{1,2})\s+(\d{4})\s+(\d{1,2}):(\d{2}):(\d{2})(?
 _ISO_LIKE = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}(:?\d{2})?| ?UTC)?$"
 
 
-def parse_export_time(c: Column | str) -> Column:
-    """Read an export time cell as TIMESTAMP_NTZ, NULL when it is not a time."""
-    t = trim_ws(F.replace(_c(c), F.lit(" GMT+0"), F.lit("")))
-    named_form = t.rlike(_MONTH_TEXT)
-
-    def part(i: int) -> Column:
-        # Casting only text the pattern matched keeps the cast from failing (and from
-        # paying for a caught failure on every other row).
-        return F.when(named_form, F.regexp_extract(t, _MONTH_TEXT, i).cast("int"))
-
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.regexp_extract(t, _MONTH_TEXT, 1))).cast("int")
-    day, year, hour, minute, second = part(2), part(3), part(4), part(5), part(6)
-    marker = F.lower(F.regexp_extract(t, _MONTH_TEXT, 7))
-    hour24 = (
-        F.when(marker == "", F.when(hour <= 23, hour))
-        .when((hour >= 1) & (hour <= 12), (hour % 12) + F.when(marker == "pm", 12).otherwise(0))
-    )
-    ok = (month > 0) & (minute <= 59) & (second <= 59)
-    named = F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour24, minute, second))
-    iso = F.when(t.rlike(_ISO_LIKE), _without_utc(t).try_cast("timestamp_ntz"))
-    return F.coalesce(named, iso)
-
-
 def _without_utc(t: Column) -> Column:
     """The text without a trailing 'UTC' marker (regular expression only when one is there)."""
     return F.when(t.endswith("UTC"), F.regexp_replace(t, r" ?UTC$", "")).otherwise(t)
@@ -63,7 +40,7 @@ def is_blank(c: Column | str) -> Column:
 
 
 def with_export_time(df, src: str, out: str):
-    """Add ``out`` = ``parse_export_time(src)``, computed in stages to keep generated code small.
+    """Add ``out``, the time cell ``src`` as TIMESTAMP_NTZ (NULL when it is not a time), computed in stages to keep generated code small.
 
     The trimmed text and its month-name parts are columns of their own, so each
     regular expression runs once per row.

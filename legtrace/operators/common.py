@@ -32,11 +32,6 @@ def null_of(type_name: str) -> Column:
     return F.lit(None).cast(type_name)
 
 
-def sum_or_null(c: Column) -> Column:
-    """Sum that skips NULLs and is NULL when every value is NULL (SQL ``sum``)."""
-    return F.sum(c)
-
-
 def count_if(cond: Column) -> Column:
     """Number of rows where the condition is true, as BIGINT."""
     return F.count(F.when(cond, F.lit(1))).cast("long")

@@ -35,13 +35,8 @@ def conflicts(tx: DataFrame) -> DataFrame:
         F.min("tx_cc_direction").alias("min_cc_direction"),
         F.max("tx_cc_direction").alias("max_cc_direction"),
     )
-    g = g.filter((F.col("cc_id_count") > 1) | (F.col("cc_direction_count") > 1) | (F.col("eligible_row_count") == 0))
-    status = (
-        F.when(F.col("cc_id_count") > 1, F.lit("multiple_cc_ids_per_tx_hash"))
-        .when(F.col("cc_direction_count") > 1, F.lit("multiple_cc_directions_per_tx_hash"))
-        .when(F.col("eligible_row_count") == 0, F.lit("no_eligible_cc_rows"))
-        .otherwise(F.lit("ok"))
-    )
+    g = g.filter((F.col("cc_id_count") > 1) | (F.col("cc_direction_count") > 1))
+    status = F.when(F.col("cc_id_count") > 1, F.lit("multiple_cc_ids_per_tx_hash")).otherwise(F.lit("multiple_cc_directions_per_tx_hash"))
     return g.withColumn("cc_conflict_status", status).select(*CONFLICT_COLUMNS)
 
 
@@ -118,10 +113,11 @@ def _side(legs: DataFrame, direction: str, prefix: str) -> DataFrame:
 
 
 def minutes_between(a, b):
-    """Minute boundaries crossed from a to b (both truncated to the minute), signed."""
-    return F.floor(
-        (F.unix_micros(F.date_trunc("minute", b).cast("timestamp")) - F.unix_micros(F.date_trunc("minute", a).cast("timestamp"))) / F.lit(60_000_000)
-    ).cast("long")
+    """Minute boundaries crossed from a to b, signed; both are wall-clock times, so no time zone plays a part."""
+    def minute(t):
+        return F.datediff(t, F.lit("1970-01-01").cast("date")).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)
+
+    return minute(b) - minute(a)
 
 
 def cross_chain_pairs(legs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from legtrace.functions.numbers import NUMBER, first_number, parse_number, parse_usd
 from legtrace.functions.text import clean_hash, clean_text, collapse_label, lower_trim, trim_ws, upper_trim
-from legtrace.functions.times import _ISO_LIKE, parse_export_time, with_export_time
+from legtrace.functions.times import _ISO_LIKE, with_export_time
 from legtrace.operators.common import broadcast_if_small, null_of, union_all
 from legtrace.schemas import LEG_COLUMNS, REQUIRED_BY_LAYOUT
 

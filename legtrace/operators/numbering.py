@@ -17,27 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest number of ranges whose offsets are broadcast to every task.
-MAX_RANGES = 1_000_000
-# Bytes of input per range: small enough to sort in one task's memory without much spilling.
-TARGET_RANGE_BYTES = 256 * 1024 * 1024
+# Bytes of input per range. A range is sorted by one task, spilling if it must; 100 TB give 100,000 ranges.
+TARGET_RANGE_BYTES = 1 << 30
 
 
-def range_count(df: DataFrame, target_bytes: int = TARGET_RANGE_BYTES) -> int:
-    """How many ranges to cut ``df`` into: its estimated size over ``target_bytes``.
+def ranges_for(size: int, cores: int, target_bytes: int = TARGET_RANGE_BYTES) -> int:
+    """How many ranges to cut ``size`` bytes into: one per ``target_bytes``, and one per core for small inputs."""
+    return max(cores, -(-size // target_bytes))
+
+
+def range_count(df: DataFrame) -> int:
+    """Ranges for ``df`` by Catalyst's size estimate, which is exact for stored Parquet stages.
 
     Adaptive execution merges small shuffle partitions but never splits range
-    partitions, so the count must follow the data: the session's shuffle
-    partition setting is the floor, Catalyst's size estimate of the input
-    (exact for stored Parquet stages) sets the rest.
+    partitions, so the count must follow the data.
     """
-    spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return floor
-    return max(floor, min(MAX_RANGES, -(-size // target_bytes)))
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    # An input without statistics has the largest size there is; its number of partitions is then the better guide.
+    if size >= 1 << 62:
+        size = df.rdd.getNumPartitions() * (128 << 20)
+    return ranges_for(size, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def assign_ranges(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
@@ -69,9 +68,7 @@ def assign_ranges(df: DataFrame, order: list[Column], partitions: int | None = N
 
 def apply_offsets(stored: DataFrame, id_col: str) -> DataFrame:
     """Turn stored ``_range``/``_pos`` into a dense 1..n BIGINT id."""
-    counts = stored.groupBy("_range").count().limit(MAX_RANGES + 1).collect()
-    if len(counts) > MAX_RANGES:
-        raise ValueError("too many ranges to number")
+    counts = stored.groupBy("_range").count().collect()
     offsets, running = [], 0
     for r in sorted(counts, key=lambda r: r["_range"]):
         offsets.append((int(r["_range"]), running))

@@ -14,14 +14,13 @@ drops pairs already seen. It ends when a round reaches nothing new.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legtrace.operators.common import union_all
 
-# Safety net against a runaway loop; a chain of transfers longer than this is not expected.
-MAX_ROUNDS = 10_000
-
 
 def taint_edges(base: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Direct edges, UTXO input memberships and UTXO output memberships, each distinct."""
@@ -62,7 +61,7 @@ def taint_hop_reachability(base: DataFrame, store) -> DataFrame:
     seeds = taint_seeds(base)
     frontier = store(seeds.select("chain", F.col("address").alias("seed"), "address", F.lit(0).alias("hops")), "taint_round_0")
     rounds = [frontier]
-    for k in range(1, MAX_ROUNDS + 1):
+    for k in count(1):
         visited = union_all(rounds)
         f = frontier.select("chain", "seed", F.col("address").alias("src"))
         step_direct = f.join(direct, ["chain", "src"]).select("chain", "seed", F.col("dst").alias("address"))

@@ -32,11 +32,10 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 def case_datasets(case: Case) -> dict[str, DataFrame]:
     """The fifteen case tables the case site and its debug page count."""
     tx = case.transactions
-    legs = case.legs
     return {
-        "transactions": legs,
-        "normalized_transactions": legs,
-        "transfer_base": legs,
+        "transactions": tx,
+        "normalized_transactions": case.legs,
+        "transfer_base": case.base,
         "issue_rows": case.issues,
         "cross_chain_pairs": case.pairs,
         "cross_chain_conflicts": case.conflicts,
@@ -94,7 +93,7 @@ def _write_and_count(df: DataFrame, table: str, exclude_placeholder: bool) -> in
 def build_case_tables(case: Case, site_dir: str | None = None) -> DataFrame:
     """Build and write every derived table from the stored legs; one row per table with its count.
 
-    ``case`` must read its legs from the stored legs table (see ``from_stored_legs``).
+    ``case`` must read its legs from the stored legs table.
     The report tables are written afterwards into ``site_dir`` (default: the
     case's ``site`` folder).
     """
@@ -106,14 +105,6 @@ def build_case_tables(case: Case, site_dir: str | None = None) -> DataFrame:
     return spark.createDataFrame(rows, "dataset string, row_count long")
 
 
-def from_stored_legs(case: Case) -> Case:
-    """A case that reads its legs from the stored legs table instead of normalizing again."""
-    legs = read_legs_table(case.spark, case.home)
-    c = Case(case.spark, case.root, legs=legs)
-    c.__dict__["symbols"] = case.symbols
-    return c
-
-
 def report_tables(case: Case) -> dict[str, DataFrame]:
     """The tables the case site reads, with typed placeholder rows where they have them."""
     from legtrace.sources import tables as T
@@ -193,11 +184,11 @@ def review_export(case: Case, out_dir: str, mode: str = "all") -> DataFrame:
         data_path = posixpath.join(out_dir, f"{kind}s", name)
         columns_path = posixpath.join(out_dir, "meta", f"{name}__columns.csv")
         try:
-            df.write.mode("error").option("header", True).csv(data_path)
+            df.write.mode("error").option("header", True).option("escape", '"').csv(data_path)
             _text_file(spark, columns_path, _columns_csv(df))
-            n = spark.read.option("header", True).option("multiLine", True).csv(data_path).count()
+            n = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(data_path).count()
         except Exception as exc:
-            failed.append({"dataset": name, "error": str(exc)[:500]})
+            failed.append({"dataset": name, "error": str(exc)})
             continue
         rows.append((name, kind, n, data_path, columns_path))
     buf = io.StringIO()

@@ -211,10 +211,3 @@ def open_case(spark: SparkSession, root: str) -> Case:
 def forget_cases() -> None:
     """Drop every remembered case so the next ``open_case`` rebuilds from the inputs."""
     _OPEN.clear()
-
-
-def count_rows(df: DataFrame) -> int:
-    """Rows of a table, placeholder rows excluded when the table has them."""
-    if "__placeholder_row" in df.columns:
-        df = df.filter(~F.col("__placeholder_row"))
-    return df.count()

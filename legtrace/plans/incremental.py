@@ -20,6 +20,7 @@ counted more or fewer times than its ok entries.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +31,13 @@ from legtrace.schemas import LEG_COLUMNS, LEG_SCHEMA
 from legtrace.sources import versioned
 
 UNIT = "unit"
-# Most entries one refresh collects to the driver to decide what to write; a
-# manifest names files, so this bounds files per case, not rows.
-MAX_ENTRIES = 1_000_000
 
 
-def unit_key() -> F.Column:
-    """Key of a manifest entry's legs: changes whenever anything that shapes them changes."""
+def unit_key(symbols: list[str]) -> F.Column:
+    """Key of a manifest entry's legs: changes whenever anything that shapes them changes, the stablecoin list included."""
     parts = ["file_id", "sha256", "export_type", "tx_model", "blockchain", "source_file"]
-    return F.sha1(F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in parts]))
+    listed = hashlib.sha1("|".join(sorted(symbols)).encode("utf-8")).hexdigest()
+    return F.sha1(F.concat_ws("|", F.lit(listed), *[F.coalesce(F.col(c), F.lit("")) for c in parts]))
 
 
 def refresh_legs(
@@ -51,16 +50,13 @@ def refresh_legs(
     symbols: list[str],
 ) -> DataFrame:
     """Bring the legs table at ``table`` up to date with ``ok_manifest``; return its content."""
-    entries = ok_manifest.withColumn(UNIT, unit_key())
-    wanted_rows = entries.select(UNIT).distinct().limit(MAX_ENTRIES + 1).collect()
-    if len(wanted_rows) > MAX_ENTRIES:
-        raise ValueError("manifest too large for one refresh")
-    wanted = {r[UNIT] for r in wanted_rows}
+    entries = ok_manifest.withColumn(UNIT, unit_key(symbols))
+    wanted = {r[UNIT] for r in entries.select(UNIT).distinct().collect()}
     current = (versioned.read_commit(spark, table) or {}).get("units", {})
     missing = sorted(wanted - set(current))
     units = {k: v for k, v in current.items() if k in wanted}
     if missing:
-        todo = entries.filter(F.col(UNIT).isin(*missing))
+        todo = entries.join(spark.createDataFrame([(k,) for k in missing], f"{UNIT} string"), UNIT)
         legs = normalize_exports(account_rows, utxo_rows, mixed_rows, todo, symbols, carry=(UNIT,))
         folder = versioned.new_unit_path(table, "run")
         legs.write.mode("error").partitionBy(UNIT).parquet(folder)

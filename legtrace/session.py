@@ -7,7 +7,7 @@ deployment passes to ``SparkSession.builder`` (or ``spark-submit --conf``).
 from __future__ import annotations
 
 
-def cluster_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+def cluster_conf(input_bytes: int, cores: int, target_partition_bytes: int = 1 << 30) -> dict[str, str]:
     """Recommended settings for a case whose raw exports total ``input_bytes`` on ``cores`` executor cores.
 
     * Shuffle partitions: enough that each holds about ``target_partition_bytes``

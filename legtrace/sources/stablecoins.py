@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from legtrace.functions.text import trim_ws
 
-# Largest list kept as an in-memory set inside expressions; longer lists are joined.
-MAX_INLINE_SYMBOLS = 10_000
-
 
 class EmptyStablecoinList(ValueError):
     """The stablecoin list yields no symbol."""
@@ -36,10 +33,8 @@ def read_stablecoin_text(spark, path: str) -> DataFrame:
 
 
 def collect_symbols(symbols: DataFrame) -> list[str]:
-    """The symbols as a Python list, checked to be non-empty and of bounded size."""
-    rows = symbols.limit(MAX_INLINE_SYMBOLS + 1).collect()
+    """The symbols as a Python list, checked to be non-empty. The list names currencies, not rows of a case."""
+    rows = symbols.collect()
     if not rows:
         raise EmptyStablecoinList("the stablecoin list yields no symbol")
-    if len(rows) > MAX_INLINE_SYMBOLS:
-        raise ValueError(f"stablecoin list longer than {MAX_INLINE_SYMBOLS} symbols")
     return sorted(r["asset"] for r in rows)

@@ -9,6 +9,8 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+# Python workers find the library here, whatever folder the tests start in.
+os.environ["PYTHONPATH"] = os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")])
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 

@@ -56,3 +56,13 @@ def test_conflicting_ids_are_excluded(spark):
     rep = crosschain.conflicts_report(case.conflicts).collect()
     assert len(rep) == 1 and rep[0]["__placeholder_row"] is False
     assert "mix2" not in {r.tx_hash for r in case.cc_tx_legs.collect()}
+
+
+def test_minutes_do_not_depend_on_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # clocks went forward in New York during this night
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-08 20:00:00' a, TIMESTAMP_NTZ'2025-03-09 08:30:00' b")
+        assert row.select(crosschain.minutes_between(row.a, row.b)).first()[0] == 750
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

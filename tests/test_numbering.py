@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from legtrace.operators.numbering import apply_offsets, assign_ranges
+from legtrace.operators.numbering import apply_offsets, assign_ranges, ranges_for
 from legtrace.plans.storage import StageStore
 
 
@@ -45,3 +45,8 @@ def test_ids_are_stable_when_read_again(spark):
     a = {r.v: r.rid for r in apply_offsets(stored, "rid").collect()}
     b = {r.v: r.rid for r in apply_offsets(stored, "rid").collect()}
     assert a == b
+
+
+def test_ranges_follow_the_size_of_the_input():
+    assert ranges_for(10, cores=8) == 8
+    assert ranges_for(100 * 10**12, cores=4000) == 93133
