@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 from legtrace.llm import words as W
 
-MOST_CACHED = 1_000_000
-"""Words a worker keeps with their ids, about 180 MB; beyond that it starts afresh."""
+MOST_CACHED = 400_000
+"""Words a worker keeps with their ids, about 70 MB; beyond that it starts afresh."""
 
 OTHER, LETTER, DIGIT, SIGN, SPACE = range(5)
 _KIND = np.full(256, OTHER, np.uint8)

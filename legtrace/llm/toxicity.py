@@ -140,10 +140,18 @@ def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, most: int
     error = F.sqrt(p * (1 - p) * (1 / max(toxic, 1) + 1 / max(clean, 1)))
     chosen = counted.where((p1 - p0 > LEAST_Z * error) & (p1 > LEAST_LIFT * p0) & (p1 >= LEAST_SHARE) & (F.col("t") >= 3)).collect()
     idf = {r.term: float(np.log((toxic + clean + 1) / (r.n + 1)) + 1) for r in chosen}
-    wanted = F.array(*[F.lit(t) for t in idf]) if idf else F.array().cast("array<long>")
-    own = F.filter(F.arrays_zip("terms", "times"), lambda x: F.array_contains(wanted, x["terms"]))
-    rows = examples.select("doc_id", "label", own.alias("own")).collect()
-    return BlockMaxIndex(idf, [(r.doc_id, r.label, {x.terms: x.times for x in r.own}) for r in rows])
+    wanted = spark.sparkContext.broadcast(np.array(sorted(idf), np.int64))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            terms, times = (b.column(c).flatten().to_numpy() for c in ("terms", "times"))
+            ends = np.concatenate([[0], np.cumsum(b.column("terms").value_lengths().to_numpy())])
+            own = np.isin(terms, wanted.value)
+            at = pa.array(np.concatenate([[0], np.cumsum(own)])[ends], pa.int32())
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("label"), pa.ListArray.from_arrays(at, pa.array(terms[own])), pa.ListArray.from_arrays(at, pa.array(times[own]))], b.schema.names)
+
+    rows = examples.select("doc_id", "label", "terms", "times").mapInArrow(choose, examples.schema).collect()
+    return BlockMaxIndex(idf, [(r.doc_id, r.label, dict(zip(r.terms, r.times))) for r in rows])
 
 
 def score(documents: DataFrame, index: BlockMaxIndex) -> DataFrame:

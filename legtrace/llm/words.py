@@ -35,7 +35,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def slices(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The column's bytes in runs of whole texts: (first row, bytes, offsets). Null texts are empty.
 
     A run ends at ``most_bytes`` or after one text, so memory is bounded by the longest text.
