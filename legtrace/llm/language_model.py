@@ -43,7 +43,7 @@ DISCOUNT = 0.75
 HOT_SHARE = 0.001
 """A first word with at least this share of a corpus's tokens is split; there are at most a thousand."""
 
-SHARD_TOKENS = 4 << 20
+SHARD_TOKENS = 2 << 20
 """Tokens of the corpus for each shard of the trie."""
 
 DIGITS_A_CODE = 10.0 / 254
@@ -68,7 +68,7 @@ def make_chunks(documents: DataFrame, train: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for b in batches:
-            for row, data, offsets in W.slices(b.column("text"), 16 << 20):
+            for row, data, offsets in W.slices(b.column("text"), 8 << 20):
                 data = W.LOWER[data]
                 starts, ends, before = W.spans(data, offsets, W.SPACES)
                 code, words = pd.factorize(W.hashes(data, starts, ends))
