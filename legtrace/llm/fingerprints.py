@@ -61,7 +61,7 @@ def with_next(rows: DataFrame, columns: list[str], parts: int) -> DataFrame:
     firsts = rows.groupBy("range").agg(F.min("doc_id").alias("doc_id"))
     firsts = firsts.select("range", F.coalesce(F.lead("range").over(order), F.min("range").over(order)).alias("next_range"), "doc_id")
     starts = firsts.select(F.col("doc_id").alias("first_id"))
-    edge = rows.join(starts, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").groupBy("range").agg(F.min(F.struct("text", *[c for c in columns if c != "text"])).alias("row"))
+    edge = rows.join(F.broadcast(starts), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").groupBy("range").agg(F.min(F.struct("text", *[c for c in columns if c != "text"])).alias("row"))
     edge = edge.withColumnRenamed("range", "next_range").join(firsts.select("range", "next_range"), "next_range").select("range", F.lit(None).cast("long").alias("doc_id"), "row.*", F.lit(True).alias("copy"))
     every = rows.select("range", "doc_id", "text", *[c for c in columns if c != "text"], F.lit(False).alias("copy")).unionByName(edge.select("range", "doc_id", "text", *[c for c in columns if c != "text"], "copy"))
     follow = Window.partitionBy("range").orderBy("copy", "doc_id", "text")

@@ -43,8 +43,11 @@ LEAST_COSINE = 0.7
 
 _TERM = "[a-z0-9]+"
 
-COMMON = set("0 1 2 3 4 a all and any by code for form free from into is of person rights software source style subject terms the this to under use version".split())
-"""Terms of the notices that other texts are full of; they mark a passage only where a notice has nothing better."""
+STOP = "a all and any by code for form free from into is of person software source style subject terms the this to under use".split()
+"""Terms that other texts are full of; they count neither in notices nor in passages."""
+
+VERSIONS = {"0", "1", "2", "3", "4", "v", "version"}
+"""Terms that tell licences apart but mark a passage only where a notice has nothing better."""
 
 
 def notice_weights() -> tuple[dict[str, float], list[tuple[int, str, float]], list[str]]:
@@ -53,13 +56,13 @@ def notice_weights() -> tuple[dict[str, float], list[tuple[int, str, float]], li
     Marks are terms such that a passage without any of them is below
     ``LEAST_COSINE`` for every notice, since the notice's other terms weigh too little.
     """
-    terms = [Counter(re.findall(_TERM, text.lower())) for _, text in NOTICES]
+    terms = [Counter(t for t in re.findall(_TERM, text.lower()) if t not in STOP) for _, text in NOTICES]
     frequency = Counter(t for c in terms for t in c)
     idf = {t: math.log((1 + len(terms)) / (1 + n)) + 1 for t, n in frequency.items()}
     weights, marks = [], set()
     for k, c in enumerate(terms):
         norm = math.sqrt(sum((n * idf[t]) ** 2 for t, n in c.items()))
-        own = sorted(((n * idf[t] / norm, t) for t, n in c.items()), key=lambda x: (x[1] in COMMON, -x[0], x[1]))
+        own = sorted(((n * idf[t] / norm, t) for t, n in c.items()), key=lambda x: (x[1] in VERSIONS, -x[0], x[1]))
         weights += [(k, t, w) for w, t in own]
         rest = 1.0
         for w, t in own:
@@ -81,7 +84,7 @@ def declared_licenses(spark: SparkSession, files: DataFrame) -> DataFrame:
     texts = files.where(F.col("text").rlike(marked))
     whole = F.when(F.col("path").rlike(LICENCE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
     passages = texts.select("path", F.explode(F.array_distinct(F.concat(F.split("text", r"[\r\n]+"), whole))).alias("passage")).where(F.col("passage").rlike(marked))
-    counted = passages.select("path", F.xxhash64("passage").alias("passage"), F.explode(_terms(F.col("passage"))).alias("term")).groupBy("path", "passage", "term").count()
+    counted = passages.select("path", F.xxhash64("passage").alias("passage"), F.explode(_terms(F.col("passage"))).alias("term")).where(~F.col("term").isin(STOP)).groupBy("path", "passage", "term").count()
     known = F.broadcast(spark.createDataFrame(list(idf.items()), "term string, idf double"))
     notices = F.broadcast(spark.createDataFrame([(NOTICES[k][0], k, t, w) for k, t, w in weights], "licence string, notice int, term string, share double"))
     weighed = counted.join(known, "term", "left").withColumn("weight", F.col("count") * F.coalesce("idf", F.lit(math.log(1 + len(NOTICES)) + 1)))
