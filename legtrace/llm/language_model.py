@@ -62,13 +62,20 @@ def _numbers(x: np.ndarray, kind: str) -> bytes:
     return np.ascontiguousarray(x, kind).tobytes()
 
 
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows as dicts, of which only one at a time is copied: each holds megabytes."""
+    for b in batches:
+        for i in range(b.num_rows):
+            yield b.slice(i, 1).to_pylist()[0]
+
+
 def make_chunks(documents: DataFrame, train: Column) -> DataFrame:
     """One row per run of texts, words numbered in the order of their hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for b in batches:
-            for row, data, offsets in W.slices(b.column("text"), 8 << 20):
+            for row, data, offsets in W.slices(b.column("text"), 4 << 20):
                 data = W.LOWER[data]
                 starts, ends, before = W.spans(data, offsets, W.SPACES)
                 code, words = pd.factorize(W.hashes(data, starts, ends))
@@ -153,14 +160,13 @@ def send_pairs(chunks: DataFrame, split: Split) -> DataFrame:
     sent = chunks.sparkSession.sparkContext.broadcast(split)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for r in b.to_pylist():
-                for shard, words, children, second, counts in Chunk(r, sent.value).sent():
-                    low = second.view(np.uint8).reshape(-1, 8)[:, :5]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([shard], pa.int32()), pa.array([r["chunk"]]), pa.array([words.tobytes()]), pa.array([_numbers(children, "<u4")]),
-                        pa.array([_numbers(low, "u1")]), pa.array([_numbers(counts, "<u4")]),
-                    ], ["shard", "chunk", "words", "children", "successors", "counts"])
+        for r in _one_by_one(batches):
+            for shard, words, children, second, counts in Chunk(r, sent.value).sent():
+                low = second.view(np.uint8).reshape(-1, 8)[:, :5]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([shard], pa.int32()), pa.array([r["chunk"]]), pa.array([words.tobytes()]), pa.array([_numbers(children, "<u4")]),
+                    pa.array([_numbers(low, "u1")]), pa.array([_numbers(counts, "<u4")]),
+                ], ["shard", "chunk", "words", "children", "successors", "counts"])
 
     return chunks.select("chunk", "doc_ids", "train", "before", "words", "ids").mapInArrow(run, PAIRS)
 
@@ -312,11 +318,10 @@ def score_corpus(spark: SparkSession, documents: DataFrame, train: Column) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, totals = sent.value
-        for b in batches:
-            for r in b.to_pylist():
-                c = Chunk(r, split)
-                columns = _score_chunk(c, r["answers"] or [], split, totals)
-                yield pa.RecordBatch.from_arrays([pa.array(c.doc_ids, pa.int64()), *map(pa.array, columns)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        for r in _one_by_one(batches):
+            c = Chunk(r, split)
+            columns = _score_chunk(c, r["answers"] or [], split, totals)
+            yield pa.RecordBatch.from_arrays([pa.array(c.doc_ids, pa.int64()), *map(pa.array, columns)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     own = answers.where("chunk >= 0").groupBy("chunk").agg(F.collect_list(F.struct("shard", "counts", "successors", "codes")).alias("answers"))
     joined = chunks.select("chunk", "doc_ids", "train", "before", "words", "ids").join(own, "chunk", "left")
