@@ -453,43 +453,34 @@ def build_case_tables(spark: SparkSession, root: str) -> DataFrame:
     from legtrace.plans import build
 
     case = open_case(spark, root)
-    case.legs  # normalization writes the legs table the build starts from
-    build.read_legs_table(spark, case.home)  # fails clearly when there is no stored legs table
-    # The open case reads its legs back from that stored table, so its stored stages are reused.
-    return build.build_case_tables(case)
+    case.legs  # brings the legs table, from which the build starts, up to date
+    return build.build_case_tables(case, build.run_folder(case, "builds"))
 
 
 def report_sources_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Write the report tables the case site reads; counts including placeholder rows."""
-    import posixpath
-
     from legtrace.plans import build
 
     case = open_case(spark, root)
-    return build.report_sources_refresh(case, posixpath.join(case.home, "site"))
+    return build.report_sources_refresh(case, build.run_folder(case, "site"))
 
 
 def review_export(spark: SparkSession, root: str, mode: str = "all") -> DataFrame:
     """Export the legs table and derived tables as CSV for review; returns the export manifest."""
-    import posixpath
-    import uuid
-
     from legtrace.plans import build
 
     case = open_case(spark, root)
-    return build.review_export(case, posixpath.join(case.home, "review", uuid.uuid4().hex), mode)
+    return build.review_export(case, build.run_folder(case, "review"), mode)
 
 
 def incremental_leg_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the case's incrementally kept legs table from the current manifest and exports."""
-    import posixpath
-
+    """Bring the case's legs table up to date with the current manifest and exports."""
+    from legtrace.plans.case import legs_table_path
     from legtrace.plans.incremental import refresh_legs
 
     case = open_case(spark, root)
-    table = posixpath.join(case.home, "legs_incremental")
     return refresh_legs(
-        spark, table, case.raw(T.ACCOUNT_EXPORT), case.raw(T.UTXO_EXPORT), case.raw(T.MIXED_EXPORT), case.ok_manifest, case.symbols
+        spark, legs_table_path(case.home), case.raw(T.ACCOUNT_EXPORT), case.raw(T.UTXO_EXPORT), case.raw(T.MIXED_EXPORT), case.ok_manifest, case.symbols
     )
 
 

@@ -29,8 +29,8 @@ LEGACY_COLUMNS = [
 ]
 
 
-def legacy_leg_stolen(legs: DataFrame, symbols: list[str]) -> DataFrame:
-    """Per leg: the theft id and stolen amounts read from the end of the transfer label."""
+def legacy_leg_stolen(legs: DataFrame, symbols: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per leg: the theft id and stolen amounts read from the end of the transfer label. ``carry`` names columns to keep."""
     label = F.col("tx_label")
     theft = F.regexp_extract(F.coalesce(label, F.lit("")), _THEFT_ID, 1)
     token = F.regexp_extract(F.coalesce(label, F.lit("")), _TRAILING_NUMBER, 1)
@@ -55,6 +55,7 @@ def legacy_leg_stolen(legs: DataFrame, symbols: list[str]) -> DataFrame:
         F.when(theft != "", theft.try_cast("int")).alias("theft_id"),
         stolen.alias("stolen_amount_native"),
         "source_file",
+        *carry,
     )
     a_usd, a_nat, s_nat = F.col("amount_usd"), F.col("amount_native"), F.col("stolen_amount_native")
     stolen_usd = (
@@ -62,7 +63,7 @@ def legacy_leg_stolen(legs: DataFrame, symbols: list[str]) -> DataFrame:
         .when(a_nat.isNull() | (a_nat == 0), a_usd)
         .otherwise(a_usd * (s_nat / F.when(a_nat != 0, a_nat)))
     )
-    return out.withColumn("stolen_amount_usd", stolen_usd).select(*LEGACY_COLUMNS)
+    return out.withColumn("stolen_amount_usd", stolen_usd).select(*LEGACY_COLUMNS, *carry)
 
 
 def _types(label: Column) -> Column:
@@ -125,11 +126,11 @@ def deposit_address_exposure(stolen: DataFrame) -> DataFrame:
     return _exposure(rows, F.col("_svc"), F.col("asset"))
 
 
-def daily_flows(stolen: DataFrame) -> DataFrame:
-    """Per chain, day and asset: legs, gross USD and legacy stolen USD."""
+def daily_flows(stolen: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per chain, day and asset (and the columns in ``by``): legs, gross USD and legacy stolen USD."""
     return (
         stolen.filter(F.col("ts").isNotNull())
-        .groupBy("chain", F.to_date("ts").cast("timestamp_ntz").alias("day"), "asset")
+        .groupBy("chain", F.to_date("ts").cast("timestamp_ntz").alias("day"), "asset", *by)
         .agg(
             F.count(F.lit(1)).alias("tx_count"),
             F.sum("amount_usd").alias("gross_usd"),

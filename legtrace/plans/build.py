@@ -6,6 +6,8 @@ import csv
 import io
 import json
 import posixpath
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,7 @@ from legtrace.operators.base import TRANSFER_BASE_COLUMNS
 from legtrace.operators.common import union_all
 from legtrace.operators.entries import ENTRY_COLUMNS
 from legtrace.plans.case import Case, legs_table_path
-from legtrace.schemas import LEG_SCHEMA
-from legtrace.sources import versioned
+from legtrace.sources.units import finished_units
 
 
 class LegsTableMissing(RuntimeError):
@@ -73,35 +74,38 @@ def built_tables(case: Case) -> dict[str, DataFrame]:
     }
 
 
-def read_legs_table(spark: SparkSession, home: str) -> DataFrame:
-    """The case's stored legs table; fails clearly when normalization has not written one."""
-    path = legs_table_path(home)
-    legs = versioned.read_table(spark, path, LEG_SCHEMA)
-    if legs is None:
+def require_legs_table(case: Case) -> None:
+    """Fail clearly when normalization has not written the case's legs table."""
+    path = legs_table_path(case.home)
+    if finished_units(case.spark, path).isEmpty():
         raise LegsTableMissing(f"no normalized legs table at {path}; normalize the exports first")
-    return legs.select(*LEG_SCHEMA.fieldNames())
 
 
-def _write_and_count(df: DataFrame, table: str, exclude_placeholder: bool) -> int:
-    path = versioned.replace_table(df, table)
+def run_folder(case: Case, kind: str) -> str:
+    """A fresh folder for one run's tables, named by its time, so that the last by name is the current one."""
+    return posixpath.join(case.home, kind, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+
+
+def _write_and_count(df: DataFrame, path: str, exclude_placeholder: bool) -> int:
+    df.write.mode("error").parquet(path)
     written = df.sparkSession.read.parquet(path)
     if exclude_placeholder and "__placeholder_row" in written.columns:
         written = written.filter(~F.col("__placeholder_row"))
     return written.count()
 
 
-def build_case_tables(case: Case, site_dir: str | None = None) -> DataFrame:
-    """Build and write every derived table from the stored legs; one row per table with its count.
+def build_case_tables(case: Case, folder: str) -> DataFrame:
+    """Build every derived table from the stored legs, each as Parquet under ``folder``; one row per table with its count.
 
-    ``case`` must read its legs from the stored legs table.
-    The report tables are written afterwards into ``site_dir`` (default: the
-    case's ``site`` folder).
+    The report tables follow in the same folder. Those that are derived tables
+    themselves are there already, and the legs stay in the legs table.
     """
+    require_legs_table(case)
     spark = case.spark
     rows = []
     for name, df in built_tables(case).items():
-        rows.append((name, _write_and_count(df, posixpath.join(case.home, "tables", name), True)))
-    report_sources_refresh(case, site_dir or posixpath.join(case.home, "site"))
+        rows.append((name, _write_and_count(df, posixpath.join(folder, name), True)))
+    report_sources_refresh(case, folder, {"normalized_transactions", *(name for name, _ in rows)})
     return spark.createDataFrame(rows, "dataset string, row_count long")
 
 
@@ -134,11 +138,12 @@ def report_tables(case: Case) -> dict[str, DataFrame]:
     }
 
 
-def report_sources_refresh(case: Case, site_dir: str) -> DataFrame:
-    """Write each report table as its own Parquet dataset (a new committed version); count rows."""
+def report_sources_refresh(case: Case, folder: str, stored: set[str] = frozenset()) -> DataFrame:
+    """Write each report table but those in ``stored`` as its own Parquet dataset under ``folder``; count rows."""
     rows = []
     for name, df in report_tables(case).items():
-        rows.append((name, _write_and_count(df, posixpath.join(site_dir, name), False)))
+        if name not in stored:
+            rows.append((name, _write_and_count(df, posixpath.join(folder, name), False)))
     return case.spark.createDataFrame(rows, "dataset string, row_count long")
 
 

@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 
 from legtrace.operators import base as base_ops
 from legtrace.operators import crosschain, entries, final, legacy, matching
-from legtrace.operators.normalize import normalize_exports
+from legtrace.plans.incremental import refresh_legs
 from legtrace.plans.storage import StageStore
 from legtrace.sources import manifest as manifest_ops
 from legtrace.sources import stablecoins
 from legtrace.schemas import LEG_COLUMNS
 from legtrace.sources import tables as T
-from legtrace.sources import versioned
 
 
 class Case:
@@ -82,22 +81,17 @@ class Case:
     # ---- stored stages ----------------------------------------------------
     @cached_property
     def home(self) -> str:
-        """The case's own folder for tables that later runs replace: legs, built tables, site tables."""
+        """The case's own folder: its legs table, and a folder for each build, report refresh and export."""
         return case_home(self.spark, self.root)
 
     @cached_property
     def legs(self) -> DataFrame:
-        """Normalized legs of every ok manifest entry.
-
-        Written as the case's legs table (partitioned by vendor and model),
-        replacing the previous run's version by a new commit.
-        """
-        legs = normalize_exports(
+        """Normalized legs of every ok manifest entry: the case's legs table, brought up to date."""
+        return refresh_legs(
+            self.spark, legs_table_path(self.home),
             self.raw(T.ACCOUNT_EXPORT), self.raw(T.UTXO_EXPORT), self.raw(T.MIXED_EXPORT), self.ok_manifest, self.symbols,
             known_small=self.manifest_is_small,
         )
-        path = versioned.replace_table(legs, legs_table_path(self.home), partition_by=["vendor", "tx_model"])
-        return self.spark.read.parquet(path).select(*LEG_COLUMNS)
 
     @cached_property
     def numbered(self) -> DataFrame:

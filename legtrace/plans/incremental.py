@@ -1,43 +1,36 @@
 """Keeping the legs table current as the manifest changes, without renormalizing everything.
 
-The legs table is a versioned table (``sources.versioned``) whose units are
-manifest entries: one unit per ok entry, keyed by a hash of everything that
-decides its legs (file id, content hash, export type, model, chain, file
-name). A refresh
-
-1. resolves the current manifest and the keys it wants,
-2. normalizes, in one Spark job, only the entries whose key has no unit yet
-   (new files, or files whose content hash or registration changed), writing
-   them partitioned by key into a fresh folder,
-3. commits the wanted set of units: kept units point at their old data,
-   new ones at the new folder, and units no longer wanted simply drop out.
-
-Nothing is deleted. A refresh stopped before its commit leaves an unused
-folder and the previous table intact; running it again produces the same
-table. Every wanted entry appears exactly once, so no file's legs are ever
-counted more or fewer times than its ok entries.
+The legs table (see ``sources.units``) has one unit per valid manifest entry,
+named by a hash of everything that decides the entry's legs. A refresh
+normalizes only the entries whose unit isn't finished yet: new files, and files
+whose content, registration or stablecoin list changed. Reading the table with
+the current manifest leaves out units that are no longer wanted. Full builds,
+refreshes and streams share this table.
 """
 
 from __future__ import annotations
 
 import hashlib
-import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legtrace.operators.normalize import normalize_exports
-from legtrace.schemas import LEG_COLUMNS, LEG_SCHEMA
-from legtrace.sources import versioned
+from legtrace.schemas import LEG_SCHEMA
+from legtrace.sources.units import UNIT, add_units, finished_units, read_units
 
-UNIT = "unit"
+RULES = "1"
+"""Raise this when normalization changes, so that stored legs are made anew."""
 
+_PARTS = ["file_id", "sha256", "export_type", "tx_model", "blockchain", "source_file"]
 
-def unit_key(symbols: list[str]) -> F.Column:
-    """Key of a manifest entry's legs: changes whenever anything that shapes them changes, the stablecoin list included."""
-    parts = ["file_id", "sha256", "export_type", "tx_model", "blockchain", "source_file"]
-    listed = hashlib.sha1("|".join(sorted(symbols)).encode("utf-8")).hexdigest()
-    return F.sha1(F.concat_ws("|", F.lit(listed), *[F.coalesce(F.col(c), F.lit("")) for c in parts]))
+
+def with_units(ok_manifest: DataFrame, symbols: list[str]) -> DataFrame:
+    """Manifest entries with the unit of each. Equal entries share a unit, whose name also tells how many they are."""
+    listed = hashlib.sha1("|".join([RULES, *sorted(symbols)]).encode("utf-8")).hexdigest()
+    parts = [F.coalesce(F.col(c), F.lit("")) for c in _PARTS]
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*_PARTS)).cast("string")
+    return ok_manifest.withColumn(UNIT, F.sha1(F.concat_ws("|", F.lit(listed), copies, *parts)))
 
 
 def refresh_legs(
@@ -48,42 +41,12 @@ def refresh_legs(
     mixed_rows: DataFrame,
     ok_manifest: DataFrame,
     symbols: list[str],
+    known_small: bool = False,
 ) -> DataFrame:
     """Bring the legs table at ``table`` up to date with ``ok_manifest``; return its content."""
-    entries = ok_manifest.withColumn(UNIT, unit_key(symbols))
-    wanted = {r[UNIT] for r in entries.select(UNIT).distinct().collect()}
-    current = (versioned.read_commit(spark, table) or {}).get("units", {})
-    missing = sorted(wanted - set(current))
-    units = {k: v for k, v in current.items() if k in wanted}
-    if missing:
-        todo = entries.join(spark.createDataFrame([(k,) for k in missing], f"{UNIT} string"), UNIT)
-        legs = normalize_exports(account_rows, utxo_rows, mixed_rows, todo, symbols, carry=(UNIT,))
-        folder = versioned.new_unit_path(table, "run")
-        legs.write.mode("error").partitionBy(UNIT).parquet(folder)
-        written = _written_units(spark, folder)
-        for k in missing:
-            units[k] = posixpath.join(posixpath.basename(folder), f"{UNIT}={k}") if k in written else ""
-    if units != current or not versioned.read_commit(spark, table):
-        versioned.write_commit(spark, table, {"units": units})
-    return read_legs(spark, table)
-
-
-def _written_units(spark: SparkSession, folder: str) -> set[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = set()
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{UNIT}="):
-            out.add(name[len(UNIT) + 1 :])
-    return out
-
-
-def read_legs(spark: SparkSession, table: str) -> DataFrame:
-    """The legs table's current content (empty with the leg schema when no unit has legs)."""
-    commit = versioned.read_commit(spark, table) or {"units": {}}
-    paths = [posixpath.join(table, p) for p in sorted(commit["units"].values()) if p]
-    if not paths:
-        return spark.createDataFrame([], LEG_SCHEMA)
-    return spark.read.schema(LEG_SCHEMA).parquet(*paths).select(*LEG_COLUMNS)
+    entries = with_units(ok_manifest, symbols)
+    missing = entries.join(finished_units(spark, table), UNIT, "left_anti")
+    if not missing.isEmpty():
+        legs = normalize_exports(account_rows, utxo_rows, mixed_rows, missing, symbols, carry=(UNIT,), known_small=known_small)
+        add_units(missing, legs, table)
+    return read_units(spark, table, LEG_SCHEMA, entries)

@@ -1,13 +1,13 @@
 """Daily flows kept current while export files stream in.
 
 Every micro-batch (one arriving export file) is normalized, each leg's legacy
-stolen USD is read from its label, and the batch's legs are summed per
-(chain, day, asset). Those partial sums are committed as one unit keyed by
-(layout, batch id), so a replayed batch is never counted twice and a restart
-never loses one. The batch then emits the new totals of exactly the
-(chain, day, asset) groups it touched, including old days reached by late
-re-exported files; no watermark drops anything. Current totals are the sums
-of all committed partial units.
+stolen USD is read from its label, and the legs are summed per (chain, day,
+asset). These partial sums are added to a table as the units of the file's
+manifest entries, so no file counts twice. Then the new totals of exactly the
+groups that the file touched are added to a table of updates, including old days
+reached by late re-exported files; no watermark drops anything. Each table lists
+its own finished units: a job stopped between the two writes adds the missing
+updates when the batch is replayed.
 """
 
 from __future__ import annotations
@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legtrace.operators import legacy
-from legtrace.streaming.ingest import LAYOUTS, add_unit, layout_table, normalize_batch, raw_stream, read_units
+from legtrace.plans.incremental import with_units
+from legtrace.sources.units import UNIT, add_units, read_units
+from legtrace.streaming.ingest import normalize_batch, open_entries, raw_stream
 
-PARTIAL_SCHEMA = T.StructType(
+KEYS = ["chain", "day", "asset"]
+FLOW_SCHEMA = T.StructType(
     [
         T.StructField("chain", T.StringType()),
         T.StructField("day", T.TimestampNTZType()),
@@ -31,8 +34,7 @@ PARTIAL_SCHEMA = T.StructType(
         T.StructField("stolen_usd", T.DoubleType()),
     ]
 )
-
-KEYS = ["chain", "day", "asset"]
+UPDATE_SCHEMA = T.StructType([*FLOW_SCHEMA.fields, T.StructField("updated_at", T.TimestampType())])
 
 
 def totals(partials: DataFrame) -> DataFrame:
@@ -44,6 +46,28 @@ def totals(partials: DataFrame) -> DataFrame:
     )
 
 
+def add_sums(spark: SparkSession, layout: str, batch: DataFrame, entries: DataFrame, symbols: list[str], table: str) -> None:
+    """Add a batch's partial sums, unless they are there."""
+    partials = posixpath.join(table, "partials")
+    todo = open_entries(spark, layout, batch, entries, partials)
+    if not todo.isEmpty():
+        legs = normalize_batch(layout, batch, todo, symbols)
+        add_units(todo, legacy.daily_flows(legacy.legacy_leg_stolen(legs, symbols, (UNIT,)), (UNIT,)), partials)
+
+
+def add_updates(spark: SparkSession, layout: str, batch: DataFrame, entries: DataFrame, table: str) -> None:
+    """Add the new totals of the groups that a batch's sums touched, unless they are there."""
+    partials, updates = posixpath.join(table, "partials"), posixpath.join(table, "updates")
+    todo = open_entries(spark, layout, batch, entries, updates)
+    first = todo.agg(F.min(UNIT)).first()[0]
+    if first is None:
+        return
+    touched = read_units(spark, partials, FLOW_SCHEMA, todo).select(*[F.col(k).alias(f"own_{k}") for k in KEYS]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"own_{k}")) for k in KEYS]
+    changed = totals(read_units(spark, partials, FLOW_SCHEMA).join(touched, same, "left_semi"))
+    add_units(todo, changed.withColumns({"updated_at": F.current_timestamp(), UNIT: F.lit(first)}), updates)
+
+
 def start_daily_flows(
     spark: SparkSession,
     landing: dict[str, str],
@@ -56,26 +80,16 @@ def start_daily_flows(
 ):
     """Start one stream per layout that keeps daily flow totals in ``table``.
 
-    ``table``/partials holds the committed partial sums; ``table``/updates
-    receives, per batch, the refreshed totals of the groups that batch touched.
-    Each layout's stream writes its own sub-table of both.
+    ``table``/partials holds the partial sums of each file; ``table``/updates
+    receives, per file, the refreshed totals of the groups it touched.
     """
+    entries = with_units(ok_manifest, symbols)
     queries = []
     for layout, folder in landing.items():
 
         def handle(batch: DataFrame, batch_id: int, layout: str = layout) -> None:
-            legs = normalize_batch(layout, batch, ok_manifest, symbols)
-            part = legacy.daily_flows(legacy.legacy_leg_stolen(legs, symbols))
-            key = f"batch-{batch_id:012d}"
-            partials_table = layout_table(posixpath.join(table, "partials"), layout)
-            updates_table = layout_table(posixpath.join(table, "updates"), layout)
-            if add_unit(spark, partials_table, key, part):
-                changed = totals(all_partials(spark, table)).alias("t").join(
-                    part.select(*KEYS).alias("p"),
-                    [F.col(f"t.{k}").eqNullSafe(F.col(f"p.{k}")) for k in KEYS],
-                    "left_semi",
-                )
-                add_unit(spark, updates_table, key, changed)
+            add_sums(spark, layout, batch, entries, symbols, table)
+            add_updates(spark, layout, batch, entries, table)
 
         w = raw_stream(spark, folder, raw_schemas[layout]).writeStream.foreachBatch(handle)
         w = w.option("checkpointLocation", posixpath.join(checkpoint, layout))
@@ -84,15 +98,11 @@ def start_daily_flows(
     return queries
 
 
-def all_partials(spark: SparkSession, table: str) -> DataFrame:
-    """Committed partial sums of every layout's stream."""
-    parts = [read_units(spark, layout_table(posixpath.join(table, "partials"), lay), PARTIAL_SCHEMA) for lay in LAYOUTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def current_flows(spark: SparkSession, table: str) -> DataFrame:
     """Current daily flow totals."""
-    return totals(all_partials(spark, table))
+    return totals(read_units(spark, posixpath.join(table, "partials"), FLOW_SCHEMA))
+
+
+def flow_updates(spark: SparkSession, table: str) -> DataFrame:
+    """Every refreshed total with the time of its update; the newest row of a group is its current total."""
+    return read_units(spark, posixpath.join(table, "updates"), UPDATE_SCHEMA)

@@ -5,76 +5,41 @@ the order the manifest registered them). A file stream per folder reads one
 file per micro-batch, so a file is always processed whole: the address rows of
 a mixed-layout file label the transfer rows of the same file.
 
-Each micro-batch is normalized with the static manifest and stablecoin list
-and committed to the legs table as one unit keyed by (layout, batch id). The
-streaming checkpoint records which files each batch read; if the job stops
-after writing a batch but before the checkpoint records it, the batch is
-replayed with the same id and its unit is found already committed, so it is
-skipped. A restart therefore neither repeats nor skips a file, and no time
-cut-off drops late re-exported files.
+Each micro-batch is normalized with the static manifest and stablecoin list and
+added to the legs table as the units of its file's manifest entries. A file whose
+units are finished is skipped, so neither a replayed batch nor a new streaming
+checkpoint repeats it, and no time cut-off drops late re-exported files.
 """
 
 from __future__ import annotations
 
 import posixpath
-import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from legtrace.operators import normalize
+from legtrace.plans.incremental import with_units
 from legtrace.schemas import LEG_COLUMNS, LEG_SCHEMA
-from legtrace.sources import versioned
+from legtrace.sources.units import UNIT, add_units, finished_units, read_units
 
-LAYOUTS = ("qlue_account", "qlue_utxo", "trm")
 
-
-def normalize_batch(layout: str, rows: DataFrame, ok_manifest: DataFrame, symbols: list[str]) -> DataFrame:
-    """Legs of one micro-batch of raw export rows of ``layout``."""
+def normalize_batch(layout: str, rows: DataFrame, entries: DataFrame, symbols: list[str]) -> DataFrame:
+    """Legs, with their units, of one micro-batch of raw export rows of ``layout``."""
+    carry = (UNIT,)
     if layout == "qlue_account":
-        return normalize.normalize_account_rows(rows, ok_manifest, symbols).select(*LEG_COLUMNS)
+        return normalize.normalize_account_rows(rows, entries, symbols, carry).select(*LEG_COLUMNS, UNIT)
     if layout == "qlue_utxo":
-        return normalize.normalize_utxo_rows(rows, ok_manifest, symbols).select(*LEG_COLUMNS)
-    return normalize.normalize_mixed_account_rows(rows, ok_manifest).unionByName(
-        normalize.normalize_mixed_utxo_rows(rows, ok_manifest)
+        return normalize.normalize_utxo_rows(rows, entries, symbols, carry).select(*LEG_COLUMNS, UNIT)
+    return normalize.normalize_mixed_account_rows(rows, entries, carry).unionByName(
+        normalize.normalize_mixed_utxo_rows(rows, entries, carry)
     )
 
 
-def add_unit(spark: SparkSession, table: str, key: str, df: DataFrame, attempts: int = 20) -> bool:
-    """Write ``df`` as unit ``key`` of a versioned table unless the key is already committed.
-
-    Returns False when the unit was already there (a replayed batch). The table
-    must have a single writing stream.
-    """
-    commit = versioned.read_commit(spark, table) or {"units": {}}
-    if key in commit["units"]:
-        return False
-    path = versioned.new_unit_path(table, "batch")
-    df.write.mode("error").parquet(path)
-    for _ in range(attempts):
-        commit = versioned.read_commit(spark, table) or {"units": {}}
-        if key in commit["units"]:
-            return False
-        units = dict(commit["units"], **{key: posixpath.basename(path)})
-        try:
-            versioned.write_commit(spark, table, {"units": units})
-            return True
-        except Exception:
-            time.sleep(0.05)
-    raise RuntimeError(f"could not commit unit {key} to {table}")
-
-
-def layout_table(table: str, layout: str) -> str:
-    """Each layout's stream writes a table of its own under ``table``."""
-    return posixpath.join(table, layout)
-
-
-def read_units(spark: SparkSession, table: str, schema) -> DataFrame:
-    """All committed units of a versioned table as one DataFrame."""
-    commit = versioned.read_commit(spark, table) or {"units": {}}
-    paths = [posixpath.join(table, p) for p in sorted(commit["units"].values()) if p]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def open_entries(spark: SparkSession, layout: str, batch: DataFrame, entries: DataFrame, table: str) -> DataFrame:
+    """The manifest entries of a batch's files whose units ``table`` hasn't finished."""
+    own = entries.filter(F.col("export_type") == layout).join(batch.select("source_file").distinct(), "source_file", "left_semi")
+    return own.join(finished_units(spark, table), UNIT, "left_anti")
 
 
 def raw_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
@@ -112,12 +77,14 @@ def start_leg_ingest(
     ``landing`` and ``raw_schemas`` map a layout to its landing folder and raw
     schema. With ``available_now`` the streams process what has arrived and stop.
     """
+    entries = with_units(ok_manifest, symbols)
     queries = []
     for layout, folder in landing.items():
 
         def handle(batch: DataFrame, batch_id: int, layout: str = layout) -> None:
-            legs = normalize_batch(layout, batch, ok_manifest, symbols)
-            add_unit(spark, layout_table(legs_table, layout), f"batch-{batch_id:012d}", legs)
+            todo = open_entries(spark, layout, batch, entries, legs_table)
+            if not todo.isEmpty():
+                add_units(todo, normalize_batch(layout, batch, todo, symbols), legs_table)
 
         w = raw_stream(spark, folder, raw_schemas[layout]).writeStream.foreachBatch(handle)
         w = w.option("checkpointLocation", posixpath.join(checkpoint, layout))
@@ -127,10 +94,5 @@ def start_leg_ingest(
 
 
 def read_ingested_legs(spark: SparkSession, legs_table: str) -> DataFrame:
-    """Everything the ingest streams have committed, all layouts together."""
-    parts = [read_units(spark, layout_table(legs_table, layout), LEG_SCHEMA) for layout in LAYOUTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*LEG_COLUMNS)
-
+    """Everything the legs table holds, all layouts together."""
+    return read_units(spark, legs_table, LEG_SCHEMA)
