@@ -22,39 +22,62 @@ LEAST_QUALITY = 0.3
 """Documents below this quality score go."""
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows whose doc_id isn't in ``rejected``."""
-    gone = rejected.select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+ROW = "corpus_row"
+"""Column with a key of each row while a stage runs; doc_id may be missing or repeated."""
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` as stored rows, each with a key of its own in ``ROW``."""
+    return StageStore(spark).write(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The texts with the row's key as doc_id, so that an operator's result tells rows apart."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows whose key isn't a doc_id of ``rejected``, without their keys."""
+    return rows.join(rejected.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without those that labelled toxic examples resemble. Rows of one doc_id go together."""
+    """Documents without those that labelled toxic examples resemble."""
+    rows = _keyed(spark, docs)
     labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    scores = toxicity.score(docs, toxicity.fit(spark, docs, labels)).select("doc_id", "score")
-    return _without(docs, StageStore(spark).write(scores, "toxicity").where(F.col("score") >= MOST_TOXIC))
+    scores = toxicity.score(_by_row(rows), toxicity.fit(spark, rows, labels)).select("doc_id", "score")
+    return _without(rows, StageStore(spark).write(scores, "toxicity").where(F.col("score") >= MOST_TOXIC))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without those of poor quality. Rows of one doc_id go together."""
-    features = StageStore(spark).write(quality.document_statistics(docs), "statistics")
+    """Documents without those of poor quality."""
+    rows = _keyed(spark, docs)
+    features = StageStore(spark).write(quality.document_statistics(_by_row(rows)), "statistics")
     labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    return _without(docs, quality.score(features, quality.fit(features, labels)).where(F.col("score") < LEAST_QUALITY))
+    labels = rows.select("doc_id", ROW).join(labels, "doc_id").select(F.col(ROW).alias("doc_id"), "label")
+    return _without(rows, quality.score(features, quality.fit(features, labels)).where(F.col("score") < LEAST_QUALITY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that is alike in at least 80 per cent of its five-word shingles, and one of equal rows."""
-    groups = StageStore(spark).write(near_dedup.near_duplicates(spark, docs), "groups")
-    kept = _without(docs, groups.where(~F.col("kept")))
-    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.withColumn("same_text", F.xxhash64("text")).dropDuplicates(["doc_id", "same_text"]).drop("same_text")
+    """One document of each group that is alike in at least 80 per cent of its five-word shingles, and one of equal rows.
+
+    The row with the smallest doc_id stays; one without an id stays only if its group has no other.
+    """
+    rows = _keyed(spark, docs)
+    groups = near_dedup.near_duplicates(spark, _by_row(rows)).select(F.col("doc_id").alias(ROW), "n_shingles", "component_id")
+    blank = F.when(F.col("n_shingles") == 0, F.struct("id", "same_text"))
+    ids = rows.select(ROW, F.col("doc_id").alias("id"), F.xxhash64("text").alias("same_text"))
+    members = groups.join(ids, ROW).select(ROW, "id", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component"), blank.alias("blank"))
+    members = StageStore(spark).write(members, "groups")
+    stays = members.groupBy("component", "blank").agg(F.min(F.struct(F.col("id").isNull(), "id", ROW)).alias("first")).select(f"first.{ROW}")
+    return rows.join(stays, ROW, "left_semi").drop(ROW)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without those that hold a passage of the benchmark. Rows of one doc_id go together."""
-    found = decontamination.find_contamination(spark, docs, table(spark, folder, "benchmark"))
-    return _without(docs, found.where(F.size("hits") > 0))
+    """Documents without those that hold a passage of the benchmark."""
+    rows = _keyed(spark, docs)
+    found = decontamination.find_contamination(spark, _by_row(rows), table(spark, folder, "benchmark"))
+    return _without(rows, found.where(F.size("hits") > 0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -40,3 +40,24 @@ def test_repeated_rows_leave_one(spark, scratch):
     assert kept.columns == docs.columns
     texts = [r.text for r in kept.where("text is not null").collect() if r.text.strip()]
     assert len(texts) == len(set(texts))
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_are_judged_by_themselves(spark, scratch):
+    # Texts made up for the test.
+    good = [" ".join(f"word{(i * 37 + k * (i + 3)) % 997}" for k in range(60)) + "." for i in range(80)]
+    toxic = [t + " vile wretch scoundrel" for t in good[:20]]
+    poor = [" ".join("&&& %%% $$$ !!" for _ in range(12 + i)) for i in range(20)]
+    leak = "the quick test asks which of these ten or more words leak"
+    labelled = [*enumerate(good[20:] + toxic + poor)]
+    bad = {"toxicity": toxic[0], "quality": poor[0], "near duplicates": good[30] + " x", "benchmark decontamination": good[50] + " " + leak}
+    clean = [" ".join(f"other{(i * 41 + k * (i + 5)) % 991}" for k in range(60)) + "." for i in range(6)]
+    spark.createDataFrame([(i, int(i < 80), int(60 <= i < 80)) for i, _ in labelled], "doc_id long, quality int, toxic int").write.parquet(os.path.join(scratch, "labels.parquet"))
+    spark.createDataFrame([("b1", leak)], "item_id string, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        rows = labelled + [(i, t) for i in (None, 500) for t in [bad[name], *clean[:3]]] + [(None, clean[3]), (7, clean[4]), (7, clean[4] + " y")]
+        left = {(r.doc_id, r.text) for r in stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()}
+        assert not {(None, bad[name]), (500, bad[name])} & left, name
+        assert {(500, t) for t in clean[:3]} | {(None, clean[3])} <= left, name
+        assert {(7, clean[4]), (7, clean[4] + " y")} & left, name
+        if name != "near duplicates":
+            assert {(None, t) for t in clean[:3]} <= left, name
