@@ -1,18 +1,19 @@
 """Toxicity from the nearest labelled examples by TF-IDF cosine, with the examples as evidence.
 
-The vector space is made of the terms that labelled toxic and clean texts use
-with clearly different frequency. Examples with the same vector form one
-profile, which votes with all of them, so ties have no order. Profiles lie in a
-block-max inverted index: for each term and block of profiles it keeps the
-largest weight, which bounds the cosine of everything in the block. Blocks are
-read from the highest bound down until none can hold a nearer profile, so the
+Vectors have all words of a text. Document frequencies are counted over all
+documents, and words that toxic examples prefer weigh more, since a text is
+toxic by few of its words. Examples with the same vector form one profile, which
+votes with all of them. A text is compared with every profile: frequent words by
+a matrix product, the others through an inverted index. The largest cosine of
+each block of profiles then shows which blocks can hold a neighbour, so the
 neighbours are exact.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cached_property
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,17 @@ NEIGHBOURS = 16
 BLOCK = 32
 """Profiles in a block of the index."""
 
-LEAST_Z, LEAST_LIFT, LEAST_SHARE = 6.0, 3.0, 0.01
-"""A term is used if toxic texts have it more often by so many standard errors and by such a factor, and such a share of them has it."""
+PLAIN = 0.1
+"""Weight of a word that toxic examples don't prefer; the logarithm of its lift in toxic examples is added for others."""
+
+RAREST = 50_000
+"""Words of fewer than one in so many documents weigh as if they were that frequent, or in one document."""
+
+FREQUENT = 0.04
+"""Share of profiles from which a word is compared by matrix product."""
+
+TEXTS = 64
+"""Texts compared at once."""
 
 PRIOR_VOTES = 0.5
 """Votes of no similarity that the overall share of toxic examples adds to each judgement."""
@@ -67,124 +77,190 @@ def example_terms(documents: DataFrame, labels: DataFrame, most: int = MOST_EXAM
     return rows.mapInArrow(run, "doc_id long, label int, terms array<long>, times array<int>")
 
 
+def document_frequencies(documents: DataFrame) -> DataFrame:
+    """term and n, the number of documents that have it."""
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        terms, n = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(terms)
+        terms, n = terms[order], n[order]
+        first = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]]) if len(terms) else np.zeros(0, np.int64)
+        return terms[first], np.add.reduceat(n, first) if len(first) else n
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch = lambda terms, n: pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        for b in batches:
+            for _, h, before in W.hashed_words(b.column("text"), W.ALNUM):
+                term = distinct_terms(h, before)[1]
+                parts.append(merged([(term, np.ones(len(term), np.int64))]))
+            if sum(len(t) for t, _ in parts) > 1 << 21:
+                parts = [merged(parts)]
+                if len(parts[0][0]) > 1 << 20:
+                    yield batch(*parts.pop())
+        if parts:
+            yield batch(*merged(parts))
+
+    return documents.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+
+
 class BlockMaxIndex:
     """Profiles of labelled examples, searched by exact cosine."""
 
-    def __init__(self, idf: dict[int, float], examples: list[tuple[int, int, dict[int, int]]]):
-        """``idf`` by term; examples are (doc_id, label, times by term)."""
-        self.terms = np.array(sorted(idf), np.int64)
-        self.idf = np.array([idf[t] for t in self.terms.tolist()])
-        votes: dict[tuple, list[int]] = defaultdict(list)
-        for doc_id, label, times in sorted(examples, key=lambda e: e[:2]):
-            n = votes[tuple(sorted(times.items()))] or [0, 0, doc_id]
-            votes[tuple(sorted(times.items()))] = [n[0] + 1, n[1] + label, n[2]]
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, other: float, examples: list[tuple[int, int, np.ndarray, np.ndarray]]):
+        """``weights`` of the sorted ``terms``, and of any ``other``; examples are (doc_id, label, terms, times), terms ascending."""
+        self.terms, self.weights = terms, np.append(weights, other)
+        votes: dict[bytes, list] = {}
+        for doc_id, label, own, times in sorted(examples, key=lambda e: e[:2]):
+            key = blake2b(own.tobytes() + times.tobytes()).digest() if len(own) else b""
+            v = votes.setdefault(key, [0, 0, doc_id, own, times])
+            v[0] += 1
+            v[1] += label
         self.share = (sum(v[1] for v in votes.values()) + 1) / (sum(v[0] for v in votes.values()) + 2)
-        none = votes.pop((), [0, 0, None])
+        none = votes.pop(b"", [0, 0])
         self.without = (none[1] + self.share) / (none[0] + 1)
-        profiles = sorted(votes, key=lambda p: (max(p, key=lambda x: (idf[x[0]] * x[1], x[0])), p))
-        self.votes = np.array([votes[p][:2] for p in profiles], float).reshape(-1, 2)
-        self.doc_ids = [votes[p][2] for p in profiles]
-        blocks = -(-len(profiles) // BLOCK)
-        self.best = np.zeros((len(self.terms), blocks))
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
-        for i, p in enumerate(profiles):
-            slot, weight = self.vector(np.array([t for t, _ in p]), np.array([n for _, n in p]))
-            for s, w in zip(slot.tolist(), weight.tolist()):
-                postings[s, i // BLOCK].append((i % BLOCK, w))
-                self.best[s, i // BLOCK] = max(self.best[s, i // BLOCK], w)
-        self.postings = {k: (np.array([i for i, _ in v]), np.array([w for _, w in v])) for k, v in postings.items()}
-
-    def vector(self, terms: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Slots and unit-length TF-IDF weights of terms of the index."""
+        profiles = list(votes.values())
+        self.votes = np.array([v[:2] for v in profiles], float).reshape(-1, 2)
+        self.doc_ids = [v[2] for v in profiles]
+        self.size = -(-len(profiles) // BLOCK) * BLOCK
+        of = np.repeat(np.arange(len(profiles), dtype=np.int32), [len(v[3]) for v in profiles])
+        own, times = (np.concatenate([v[k] for v in profiles]) if profiles else np.zeros(0, np.int64) for k in (3, 4))
+        slot = self.slots(own).astype(np.int32)
+        order = np.argsort(slot, kind="stable")
+        self.profile, self.times = of[order], times[order].astype(np.int32)
+        self.starts = np.searchsorted(slot[order], np.arange(len(terms) + 2)).astype(np.int32)
+
+    def __getstate__(self) -> dict:
+        """What is sent to tasks; they work out the weights themselves, which are larger."""
+        return {k: v for k, v in self.__dict__.items() if k not in ("weight", "frequent")}
+
+    @cached_property
+    def weight(self) -> np.ndarray:
+        """Weight of each posting."""
+        return self.unit(self.profile, np.repeat(np.arange(len(self.weights)), np.diff(self.starts)), self.times, self.size)
+
+    @cached_property
+    def frequent(self) -> tuple[np.ndarray, np.ndarray]:
+        """Row of each frequent term (-1 for others) and, by row, its weight in each profile."""
+        count = np.diff(self.starts)
+        terms = np.flatnonzero(count > FREQUENT * len(self.votes))
+        row, weights = np.full(len(count), -1), np.zeros((len(terms), self.size))
+        row[terms] = np.arange(len(terms))
+        for r, t in enumerate(terms):
+            at = slice(self.starts[t], self.starts[t + 1])
+            weights[r, self.profile[at]] = self.weight[at]
+        return row, weights
+
+    def slots(self, terms: np.ndarray) -> np.ndarray:
+        """Slot of each term. Terms without a weight of their own share the last one."""
         slot = np.searchsorted(self.terms, terms)
-        weight = (1 + np.log(times)) * self.idf[slot]
-        return slot, weight / np.sqrt((weight ** 2).sum())
-
-    def nearest(self, terms: np.ndarray, times: np.ndarray, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """(cosine, profile) of the ``k`` nearest profiles that share a term, nearest first."""
-        slot, weight = self.vector(terms, times)
-        bound = weight @ self.best[slot]
-        found: list[tuple[float, int]] = []
-        for b in np.argsort(-bound, kind="stable").tolist():
-            if bound[b] <= 0 or (len(found) == k and bound[b] < -found[-1][0] - 1e-9):
-                break
-            cosine = np.zeros(BLOCK)
-            for s, w in zip(slot.tolist(), weight.tolist()):
-                if (s, b) in self.postings:
-                    at, own = self.postings[s, b]
-                    cosine[at] += w * own
-            found = sorted(found + [(-round(c, 9), b * BLOCK + i) for i, c in enumerate(cosine.tolist()) if c > 0])[:k]
-        return [(-c, i) for c, i in found]
-
-    def judge(self, terms: np.ndarray, times: np.ndarray) -> tuple[float, list[int]]:
-        """Share of toxic votes, nearer examples counting more, and the smallest doc_id of each of the three nearest profiles."""
-        if not len(terms):
-            return self.without, []
-        near = self.nearest(terms, times)
-        weight = np.array([1 / (1.02 - c) ** 2 for c, _ in near])
-        n, toxic = (weight[:, None] * self.votes[[i for _, i in near]]).sum(0) if near else (0.0, 0.0)
-        return float((toxic + PRIOR_VOTES * self.share) / (n + PRIOR_VOTES)), [self.doc_ids[i] for _, i in near[:3]]
+        if len(self.terms):
+            slot[self.terms[np.minimum(slot, len(self.terms) - 1)] != terms] = len(self.terms)
+        return slot
+
+    def unit(self, text: np.ndarray, slot: np.ndarray, times: np.ndarray, n: int) -> np.ndarray:
+        """Weight of each term of ``n`` texts, whose vectors have unit length."""
+        weight = (1 + np.log(times)) * self.weights[slot]
+        return weight / np.sqrt(np.bincount(text, weight ** 2, n))[text]
+
+    def cosines(self, text: np.ndarray, slot: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+        """Cosine of each of ``n`` texts with each profile."""
+        row, dense = self.frequent
+        row = row[slot]
+        own = row >= 0
+        frequent = np.zeros((n, len(dense)))
+        frequent[text[own], row[own]] = weight[own]
+        rare = ~own & (slot < len(self.terms))
+        text, slot, weight = text[rare], slot[rare], weight[rare]
+        first = self.starts[slot].astype(np.int64)
+        length = self.starts[slot + 1] - first
+        at = np.arange(length.sum()) + np.repeat(first - np.cumsum(length) + length, length)
+        rest = np.bincount(np.repeat(text * self.size, length) + self.profile[at], np.repeat(weight, length) * self.weight[at], n * self.size)
+        return frequent @ dense + rest.reshape(n, self.size)
+
+    def nearest(self, text: np.ndarray, terms: np.ndarray, times: np.ndarray, n: int, k: int = NEIGHBOURS) -> list[list[tuple[float, int]]]:
+        """For each of ``n`` texts, (cosine, profile) of the ``k`` nearest profiles that share a term, nearest first."""
+        if not self.size:
+            return [[] for _ in range(n)]
+        slot = self.slots(terms)
+        cosine = self.cosines(text, slot, self.unit(text, slot, times, n), n)
+        best = cosine.reshape(n, -1, BLOCK).max(2)
+        least = np.partition(best, -k, 1)[:, -k] if best.shape[1] >= k else np.zeros(n)
+        found = []
+        for c, top, low in zip(cosine, best, np.maximum(least - 1e-9, 1e-12)):
+            blocks = np.flatnonzero(top >= low)
+            at = (blocks[:, None] * BLOCK + np.arange(BLOCK)).reshape(-1)
+            at = at[c[at] >= low]
+            near = np.round(c[at], 9)
+            order = np.lexsort((at, -near))[:k]
+            found.append(list(zip(near[order].tolist(), at[order].tolist())))
+        return found
+
+    def judge(self, text: np.ndarray, terms: np.ndarray, times: np.ndarray, n: int) -> list[tuple[float, list[int]]]:
+        """For each text, the share of toxic votes, nearer examples counting more, and the smallest doc_id of each of the three nearest profiles."""
+        out = []
+        for near, words in zip(self.nearest(text, terms, times, n), np.bincount(text, minlength=n).tolist()):
+            if not words:
+                out.append((self.without, []))
+                continue
+            at = [i for _, i in near]
+            weight = 1 / (1.02 - np.array([c for c, _ in near])) ** 2
+            votes, toxic = weight @ self.votes[at] if near else (0.0, 0.0)
+            out.append((float((toxic + PRIOR_VOTES * self.share) / (votes + PRIOR_VOTES)), [self.doc_ids[i] for i in at[:3]]))
+        return out
 
 
 def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> BlockMaxIndex:
-    """Learn from ``labels`` (doc_id, label 0 or 1). What reaches the driver is bounded by ``most`` examples.
+    """Learn from ``labels`` (doc_id, label 0 or 1). What reaches the driver is bounded by ``most`` examples and by ``RAREST``.
 
     Rows with a null doc_id or another label are ignored. Without toxic examples
-    no term is chosen and every text gets the share of toxic examples.
+    every text gets a low score.
     """
-    examples = StageStore(spark).write(example_terms(documents, labels, most), "examples")
-    toxic, clean = ((examples.where(F.col("label") == v).count()) for v in (1, 0))
-    counted = examples.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("label").alias("t"), F.count("*").alias("n"))
-    p1, p0 = F.col("t") / max(toxic, 1), (F.col("n") - F.col("t")) / max(clean, 1)
-    p = F.col("n") / max(toxic + clean, 1)
-    error = F.sqrt(p * (1 - p) * (1 / max(toxic, 1) + 1 / max(clean, 1)))
-    chosen = counted.where((p1 - p0 > LEAST_Z * error) & (p1 > LEAST_LIFT * p0) & (p1 >= LEAST_SHARE) & (F.col("t") >= 3)).collect()
-    idf = {r.term: float(np.log((toxic + clean + 1) / (r.n + 1)) + 1) for r in chosen}
-    wanted = spark.sparkContext.broadcast(np.array(sorted(idf), np.int64))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            terms, times = (b.column(c).flatten().to_numpy() for c in ("terms", "times"))
-            ends = np.concatenate([[0], np.cumsum(b.column("terms").value_lengths().to_numpy())])
-            own = np.isin(terms, wanted.value)
-            at = pa.array(np.concatenate([[0], np.cumsum(own)])[ends], pa.int32())
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("label"), pa.ListArray.from_arrays(at, pa.array(terms[own])), pa.ListArray.from_arrays(at, pa.array(times[own]))], b.schema.names)
-
-    rows = examples.select("doc_id", "label", "terms", "times").mapInArrow(choose, examples.schema).collect()
-    return BlockMaxIndex(idf, [(r.doc_id, r.label, dict(zip(r.terms, r.times))) for r in rows])
+    found = StageStore(spark).write(example_terms(documents, labels, most), "examples").toArrow().combine_chunks()
+    label = found["label"].to_numpy()
+    own, times = (found[c].combine_chunks().flatten().to_numpy() for c in ("terms", "times"))
+    ends = np.concatenate([[0], np.cumsum(found["terms"].combine_chunks().value_lengths().to_numpy())]).astype(np.int64)
+
+    total = documents.count()
+    least = max(2, -(-total // RAREST))
+    frequent = document_frequencies(documents).where(F.col("n") >= least).toArrow()
+    terms = np.union1d(frequent["term"].to_numpy(), own)
+    n = np.full(len(terms), least - 1)
+    n[np.searchsorted(terms, frequent["term"].to_numpy())] = frequent["n"].to_numpy()
+    idf = np.log((total + 1) / (n + 1)) + 1
+
+    toxic, clean = int(label.sum()), int((label == 0).sum())
+    slot, of = np.searchsorted(terms, own), np.repeat(label, np.diff(ends))
+    prior = (toxic + 0.5) / (toxic + clean + 1)
+    in_toxic, in_clean = (np.bincount(slot[of == v], minlength=len(terms)) for v in (1, 0))
+    lift = ((in_toxic + prior) / (toxic + 1)) / ((in_clean + 1 - prior) / (clean + 1))
+    examples = []
+    for doc_id, v, a, b in zip(found["doc_id"].to_pylist(), label.tolist(), ends, ends[1:]):
+        order = np.argsort(own[a:b])
+        examples.append((doc_id, v, own[a:b][order], times[a:b][order]))
+    return BlockMaxIndex(terms, idf * (PLAIN + np.maximum(np.log(lift), 0)), float(np.log((total + 1) / least) + 1) * PLAIN, examples)
 
 
 def score(documents: DataFrame, index: BlockMaxIndex) -> DataFrame:
     """doc_id, score (0 to 1) and evidence (doc_ids of near examples) of each document, from its whole text.
 
-    Null and empty texts, and texts without any term of the index, get the share
-    of toxic ones among such examples and no evidence. Repeated rows give a row
-    each; other columns are ignored.
+    Null and empty texts, and texts without any word, get the share of toxic ones
+    among such examples and no evidence. Repeated rows give a row each; other
+    columns are ignored.
     """
     sent = documents.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = sent.value
-        known = index.terms.view(np.uint64)
-        order = np.argsort(known)
-        known = known[order]
-        seen: dict[bytes, tuple[float, list[int]]] = {}
         for b in batches:
             for row, h, before in W.hashed_words(b.column("text"), W.ALNUM):
                 n = len(before) - 1
-                found: list[Counter] = [Counter() for _ in range(n)]
-                if len(known):
-                    at = np.flatnonzero(known[np.minimum(np.searchsorted(known, h), len(known) - 1)] == h)
-                    for doc, term in zip((np.searchsorted(before, at, "right") - 1).tolist(), h[at].view(np.int64).tolist()):
-                        found[doc][term] += 1
-                out = []
-                for terms in found:
-                    key = repr(sorted(terms.items())).encode()
-                    if key not in seen:
-                        if len(seen) > 100_000:
-                            seen.clear()
-                        seen[key] = index.judge(np.array(list(terms), np.int64), np.array(list(terms.values())))
-                    out.append(seen[key])
+                doc, term, times = distinct_terms(h, before)
+                term, out = term.view(np.int64), []
+                for first in range(0, n, TEXTS):
+                    last = min(first + TEXTS, n)
+                    a, z = np.searchsorted(doc, [first, last])
+                    out += index.judge(doc[a:z] - first, term[a:z], times[a:z], last - first)
                 yield pa.RecordBatch.from_arrays(
                     [b.column("doc_id").slice(row, n), pa.array([s for s, _ in out]), pa.array([e for _, e in out], pa.list_(pa.int64()))],
                     ["doc_id", "score", "evidence"],

@@ -147,10 +147,24 @@ def test_nearest_profiles_are_exact():
     rng = np.random.default_rng(5)
     idf = {t: 1.0 + t % 7 for t in range(40)}
     examples = [(i, int(rng.integers(2)), {int(t): int(rng.integers(1, 4)) for t in rng.choice(40, rng.integers(1, 6), replace=False)}) for i in range(900)]
-    index = toxicity.BlockMaxIndex(idf, examples)
+    cut = lambda times: (np.array(sorted(times)), np.array([times[t] for t in sorted(times)]))
+    index = toxicity.BlockMaxIndex(np.arange(40), np.array([idf[t] for t in range(40)]), 1.0, [(i, v, *cut(times)) for i, v, times in examples])
     vector = lambda times: np.array([(1 + math.log(times[t])) * idf[t] if t in times else 0.0 for t in range(40)])
     unit = lambda v: v / np.linalg.norm(v)
     profiles = [unit(vector(dict(p))) for p in {tuple(sorted(e[2].items())) for e in examples}]
     for _, _, times in examples[:60]:
         best = sorted((round(float(unit(vector(times)) @ p), 6) for p in profiles), reverse=True)[:toxicity.NEIGHBOURS]
-        assert [round(c, 6) for c, _ in index.nearest(np.array(list(times)), np.array(list(times.values())))] == [b for b in best if b > 0]
+        assert [round(c, 6) for c, _ in index.nearest(np.zeros(len(times), int), *cut(times), 1)[0]] == [b for b in best if b > 0]
+
+
+def test_toxicity_of_rare_words_and_of_long_clean_texts(spark):
+    # Texts made up for the test: each toxic example has a slur of its own, which two texts share.
+    rng = np.random.default_rng(3)
+    clean = lambda n: " ".join(f"w{int(x)}" for x in rng.zipf(1.3, n) % 5000)
+    rows = [(i, clean(40) + (f" slur{i // 2} vile{i // 2}" if i < 300 else "")) for i in range(1500)]
+    docs = spark.createDataFrame([*rows, (5000, clean(2000) + " vile9"), (5001, clean(30) + " slur9 vile9")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 300)) for i, _ in rows if i % 2 == 0], "doc_id long, label int")
+    index = toxicity.fit(spark, docs, labels)
+    scores = {r.doc_id: r for r in toxicity.score(docs, index).collect()}
+    assert np.mean([scores[i].evidence[0] == i - 1 for i in range(1, 300, 2)]) > 0.9
+    assert scores[5000].score < scores[5001].score
