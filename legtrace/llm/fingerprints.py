@@ -4,9 +4,9 @@ A fingerprint is a text: the root, a colon, then the leaves. Sections are parted
 by ``/``, their paragraphs by ``;`` and the phrases of a paragraph by ``,``. A
 paragraph is hashed whole, a section is the hash of its paragraphs' hashes, and
 the root that of its sections', so two texts are equal if their roots are.
-Phrases end where the text says so (after punctuation or certain word endings),
-so an edit changes only the leaves that it touches. Everything is a column
-expression.
+Phrases end where a hash of the last two bytes says so, in every script and
+style of text, so an edit changes only the leaves that it touches. Everything is
+a column expression.
 """
 
 from __future__ import annotations
@@ -14,8 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PHRASE_END = r"(?<=[.,;:!?|ds]) +"
-"""Spaces that end a phrase: those after punctuation or a word in d or s."""
+_BYTES = ["".join(rf"\x{c:02x}" for c in range(k, 256, 4)) for k in (0, 3)]
+
+PHRASE_END = rf"(?<=[{_BYTES[0]}][{_BYTES[1]}])(?![\n]|\z)"
+"""Places after two bytes that are 0 and 3 modulo 4: one in 16 of evenly spread bytes. The bytes of every script have such pairs."""
+
+_MARK = "\u0100"
+"""Set at the end of phrases; no byte reads as this character."""
 
 _ROOT = 64
 
@@ -24,8 +29,10 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a text; null counts as empty."""
     sections = F.split(F.coalesce(text, F.lit("")), "\n\n")
     digest = F.transform(sections, lambda s: F.md5(F.array_join(F.transform(F.split(s, "\n"), lambda p: F.md5(p.cast("binary"))), "").cast("binary")))
-    phrase = lambda p: F.transform(F.split(p, PHRASE_END), lambda x: F.substring(F.hex(F.xxhash64(x)), -6, 6))
-    leaves = F.transform(sections, lambda s: F.array_join(F.transform(F.split(s, "\n"), lambda p: F.array_join(phrase(p), ",")), ";"))
+    by_byte = F.decode(F.coalesce(text, F.lit("")).cast("binary"), "ISO-8859-1")
+    marked = F.split(F.regexp_replace(by_byte, PHRASE_END, _MARK), "\n\n")
+    phrase = lambda p: F.transform(F.split(p, _MARK), lambda x: F.substring(F.hex(F.xxhash64(x)), -6, 6))
+    leaves = F.transform(marked, lambda s: F.array_join(F.transform(F.split(s, "\n"), lambda p: F.array_join(phrase(p), ",")), ";"))
     return F.concat(F.sha2(F.array_join(digest, "").cast("binary"), 256), F.lit(":"), F.array_join(leaves, "/"))
 
 

@@ -123,6 +123,18 @@ def test_fingerprints_of_edits(spark):
     assert [(p.section, p.paragraph) for p in places] == [(0, 1)]
 
 
+@pytest.mark.parametrize("letters", ["abcehiklmnoprtuw ", "的一是不了人我在有他这中大来上国", "のにはをたがでてとしれさ", "กขคงจชดตนบปมยรลวสห", "0123456789"])
+def test_an_edit_leaves_most_phrases_in_any_script(spark, letters):
+    # Random characters made up for the test, without punctuation.
+    rng = np.random.default_rng(7)
+    text = "".join(rng.choice(list(letters), 600))
+    edited = text[:300] + "X" + text[301:]
+    pair = spark.createDataFrame([(text, edited, text[::-1])], "a string, b string, c string")
+    mark = lambda c: fingerprints.fingerprint(F.col(c))
+    same, other = pair.select(fingerprints.likeness(mark("a"), mark("b")), fingerprints.likeness(mark("a"), mark("c"))).first()
+    assert 0.8 < same < 1 and other < 0.5
+
+
 def test_quality_on_held_out_labels(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     features = quality.document_statistics(docs).cache()
