@@ -9,11 +9,12 @@ variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legtrace.llm import decontamination, fingerprints, language_model, licenses, near_dedup, packing, quality, token_files, toxicity
+from legtrace.llm import dataset_manifest, decontamination, fingerprints, language_model, lexical_search, licenses, near_dedup, packing, personal_data, quality, token_files, toxicity
 from legtrace.plans.storage import StageStore
 
 END_ID = 2
@@ -97,3 +98,33 @@ def page_licenses(spark: SparkSession, folder: str) -> DataFrame:
     files = pages.select("page_id", path.alias("path"), F.regexp_replace("html", "<[^>]*>", "\n").alias("text"))
     found = licenses.scan_licenses(spark, files.select("path", "text"))
     return files.select("page_id", "path").join(found, "path", "left").select("page_id", "path", "licence", "cosine", "declared", "directory")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its proof in the dataset's Merkle manifest, checked against the text as it is now.
+
+    To show that the check works, a fifth of the documents is checked with a text
+    whose letters A-Z were lowered after the manifest was built.
+    """
+    documents = table(spark, folder, "documents")
+    fields = lambda text: dataset_manifest.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    rows = documents.select("doc_id", "source", fields(F.col("text")).alias("leaf"), F.when(_held_out(5, 0), fields(lowered)).alias("changed"))
+    manifest = dataset_manifest.build_manifest(spark, rows)
+    found = dataset_manifest.prove(spark, manifest, manifest.leaves.select("tree", "rank", "doc_id", "leaf", "changed"))
+    folded = dataset_manifest.folded_root(F.coalesce("changed", "leaf"), F.col("path"))
+    found = found.select("doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"), dataset_manifest.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"), 20)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its personal data: counts and digest of what is in its usual form, and all places found."""
+    found = personal_data.find_personal_data(spark, table(spark, folder, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("usual", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(written(F.col("usual")).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
