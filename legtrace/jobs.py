@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legtrace.operators import base as base_ops
-from legtrace.operators import crosschain, entries, final, legacy, matching, normalize, quality, reports
+from legtrace.operators import addresses, crosschain, entries, final, funds_trace, legacy, matching, normalize, quality, reconciliation, reports, taint
 from legtrace.plans.case import open_case
+from legtrace.plans.incremental import with_units
 from legtrace.sources import manifest as manifest_ops
 from legtrace.sources import stablecoins
 from legtrace.sources import tables as T
@@ -430,12 +431,51 @@ def url_indicators(spark: SparkSession, root: str) -> DataFrame:
     return build(T.read_table(spark, root, T.URL_OBSERVATIONS))
 
 
+def leg_flow_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Address-to-address flow edges of each chain with amounts, USD and time range."""
+    return open_case(spark, root).flow_edges
+
+
 def taint_hop_reachability(spark: SparkSession, root: str) -> DataFrame:
     """Addresses reachable from theft addresses, with fewest hops and seed count."""
-    from legtrace.operators.taint import taint_hop_reachability as reach
+    case = open_case(spark, root)
+    return case.remember("taint", lambda: taint.taint_hop_reachability(case.flow_edges, case.seeds, case._write))
+
+
+def address_taint_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per address, the share of its incoming USD that stems from theft addresses."""
+    case = open_case(spark, root)
+    return case.remember("share", lambda: taint.address_taint_share(case.flow_edges, case.seeds, case._write))
+
+
+def theft_funds_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Per theft, every leg its funds may have reached and after how many hops."""
+    case = open_case(spark, root)
+    return case.remember("trace", lambda: funds_trace.theft_funds_trace(case.base, case.thefts, case._write))
+
+
+def utxo_wallet_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """UTXO addresses grouped into wallets by common spending."""
+    case = open_case(spark, root)
+    return case.remember("wallets", lambda: addresses.utxo_wallet_clusters(case.base, case.store))
+
+
+def address_book(spark: SparkSession, root: str) -> DataFrame:
+    """One record per address with its activity and attribution."""
+    return addresses.address_book(open_case(spark, root).base)
+
+
+def export_ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each export file's rows reconciled with the legs it gave."""
+    case = open_case(spark, root)
+    entries = with_units(case.manifest, case.symbols)
+    return reconciliation.export_ingest_reconciliation(case.raw(T.ACCOUNT_EXPORT), case.raw(T.UTXO_EXPORT), case.raw(T.MIXED_EXPORT), entries, case.loaded)
+
 
+def double_counted_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions that several loads brought in, with the USD counted too often."""
     case = open_case(spark, root)
-    return case.remember("taint", lambda: reach(case.base, case._write))
+    return reconciliation.double_counted_transactions(case.loaded, case.symbols)
 
 
 def dataset_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -454,7 +494,7 @@ def build_case_tables(spark: SparkSession, root: str) -> DataFrame:
 
     case = open_case(spark, root)
     case.legs  # brings the legs table, from which the build starts, up to date
-    return build.build_case_tables(case, build.run_folder(case, "builds"))
+    return build.build_case_tables(case, build.run_folder(case.home, "builds"))
 
 
 def report_sources_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -462,7 +502,7 @@ def report_sources_refresh(spark: SparkSession, root: str) -> DataFrame:
     from legtrace.plans import build
 
     case = open_case(spark, root)
-    return build.report_sources_refresh(case, build.run_folder(case, "site"))
+    return build.report_sources_refresh(case, build.run_folder(case.home, "site"))
 
 
 def review_export(spark: SparkSession, root: str, mode: str = "all") -> DataFrame:
@@ -470,7 +510,7 @@ def review_export(spark: SparkSession, root: str, mode: str = "all") -> DataFram
     from legtrace.plans import build
 
     case = open_case(spark, root)
-    return build.review_export(case, build.run_folder(case, "review"), mode)
+    return build.review_export(case, build.run_folder(case.home, "review"), mode)
 
 
 def incremental_leg_refresh(spark: SparkSession, root: str) -> DataFrame:

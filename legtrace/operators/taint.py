@@ -1,19 +1,12 @@
-"""Where could stolen funds flow? Forward reachability from theft addresses.
-
-Addresses labelled as theft addresses (type ``TA``) are seeds. Transfers are
-edges per chain: source to destination for legs with both addresses, and for
-UTXO transactions every input address to every output address of the same
-transaction. A UTXO transaction is kept as a node of its own (input -> tx ->
-output counts as one hop), so a transaction with many inputs and outputs never
-expands into all input x output pairs.
-
-The search is semi-naive breadth-first over (seed, address) pairs: each round
-joins only the pairs first reached in the previous round with the edges and
-drops pairs already seen. It ends when a round reaches nothing new.
+"""Where could stolen funds flow, and which share of an address's funds do they make up?
+
+Addresses labelled as theft addresses (type ``TA``) are seeds. Funds follow the edges
+of the stored flow graph (see ``flow_graph``), within their chain.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -21,22 +14,14 @@ from pyspark.sql import functions as F
 
 from legtrace.operators.common import union_all
 
+MOST_PARTS = 8
+"""Rounds whose finds are kept apart before they are merged into one table."""
+
+STILL = 1e-10
+"""Shares are settled once no equation is off by more. Their error is then below 0.000001, unless funds
+go through over 10,000 addresses on average before they leave a circle."""
 
-def taint_edges(base: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Direct edges, UTXO input memberships and UTXO output memberships, each distinct."""
-    direct = (
-        base.filter(F.col("from_address").isNotNull() & F.col("to_address").isNotNull())
-        .select("chain", F.col("from_address").alias("src"), F.col("to_address").alias("dst"))
-        .distinct()
-    )
-    utxo = base.filter(F.col("format") == "qlue_utxo")
-    ins = utxo.filter((F.col("direction") == "in") & F.col("from_address").isNotNull()).select(
-        "chain", "tx_hash", F.col("from_address").alias("src")
-    ).distinct()
-    outs = utxo.filter((F.col("direction") == "out") & F.col("to_address").isNotNull()).select(
-        "chain", "tx_hash", F.col("to_address").alias("dst")
-    ).distinct()
-    return direct, ins, outs
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def taint_seeds(base: DataFrame) -> DataFrame:
@@ -46,35 +31,88 @@ def taint_seeds(base: DataFrame) -> DataFrame:
     return f.unionByName(t).distinct()
 
 
-def taint_hop_reachability(base: DataFrame, store) -> DataFrame:
-    """Every (chain, address) reachable from a theft address of its chain, fewest hops and seed count.
+def _merged(found: DataFrame) -> DataFrame:
+    return found.groupBy("chain", "address", "block").agg(F.bit_or("seeds").alias("seeds"), F.min("hops").alias("hops"))
+
+
+def taint_hop_reachability(edges: DataFrame, seeds: DataFrame, store: Store) -> DataFrame:
+    """Every (chain, address) that a theft address of its chain reaches, with the fewest hops and the number of such seeds.
+
+    All seeds are followed at once. Which seeds reach an address is kept as bits, 64
+    seeds to a row, and each round passes on only the bits that are new. Every round
+    is written once, and rounds are merged now and then, so a round costs what it finds.
+    """
+    edges = edges.where("chain IS NOT NULL").select("chain", F.col("from_address").alias("address"), F.col("to_address").alias("next")).distinct()
+    edges = edges.repartition("chain", "address").persist()  # every round joins them; they are moved once
+    numbered = store(seeds.withColumn("n", F.monotonically_increasing_id()), "taint_seeds")
+    # Row ids of a stored table are dense within a file; blocks without any seed don't exist.
+    new = numbered.select("chain", "address", F.shiftright("n", 6).alias("block"), F.expr("shiftleft(1L, cast(n % 64 as int))").alias("seeds"), F.lit(0).alias("hops"))
+    new = store(new, "taint_round_0")
+    seen = [new]
+    for k in count(1):
+        arrived = new.select("chain", "address", "block", "seeds").join(edges, ["chain", "address"]).groupBy("chain", F.col("next").alias("address"), "block").agg(F.bit_or("seeds").alias("arrived"))
+        known = _merged(union_all(seen)).select("chain", "address", "block", "seeds")
+        fresh = F.col("arrived").bitwiseAND(F.bitwise_not(F.coalesce("seeds", F.lit(0))))
+        new = arrived.join(known, ["chain", "address", "block"], "left").select("chain", "address", "block", fresh.alias("seeds"), F.lit(k).alias("hops")).where("seeds != 0")
+        new = store(new, f"taint_round_{k}")
+        if new.isEmpty():
+            break
+        seen.append(new)
+        if len(seen) > MOST_PARTS:
+            seen = [store(_merged(union_all(seen)), f"taint_merged_{k}")]
+    found = _merged(union_all(seen)).groupBy("chain", "address").agg(F.min("hops").cast("int").alias("hops"), F.sum(F.bit_count("seeds")).cast("long").alias("seed_count"))
+    found = store(found, "taint_reachability")
+    edges.unpersist()
+    return found
+
 
-    Each round's new pairs are written once through ``store`` and read back,
-    which keeps every round's plan flat (a round never embeds the plans of the
-    rounds before it) and lets a lost executor cost at most one round. The
-    pairs seen so far are the union of the written rounds, never rewritten.
+def address_taint_share(edges: DataFrame, seeds: DataFrame, store: Store) -> DataFrame:
+    """Which share of an address's incoming USD stems from theft addresses, through any number of hops.
+
+    A theft address has share 1, any other the mean of its senders' shares, weighted by
+    what they sent. These linear equations are solved by the stabilized biconjugate
+    gradient method: funds that circle through exchanges would take thousands of plain
+    averaging steps. All shares start from 0 and change only where stolen funds arrive,
+    so funds that circle among clean addresses stay clean.
     """
-    direct, ins, outs = taint_edges(base)
-    direct = store(direct, "taint_direct")
-    ins = store(ins, "taint_inputs")
-    outs = store(outs, "taint_outputs")
-    seeds = taint_seeds(base)
-    frontier = store(seeds.select("chain", F.col("address").alias("seed"), "address", F.lit(0).alias("hops")), "taint_round_0")
-    rounds = [frontier]
+    usd = edges.groupBy("chain", "from_address", "to_address").agg(F.sum("amount_usd_value").alias("usd")).where("usd > 0 AND chain IS NOT NULL")
+    usd = store(usd.select("chain", F.col("from_address").alias("sender"), F.col("to_address").alias("address"), "usd"), "share_usd")
+    incoming = usd.groupBy("chain", "address").agg(F.sum("usd").alias("incoming_usd"))
+    open_ = store(incoming.join(seeds, ["chain", "address"], "left_anti"), "share_addresses")
+    part = store(usd.join(open_, ["chain", "address"]).select("chain", "sender", "address", (F.col("usd") / F.col("incoming_usd")).alias("part")), "share_parts")
+    stolen = part.join(seeds.select("chain", F.col("address").alias("sender")), ["chain", "sender"], "left_semi").groupBy("chain", "address").agg(F.sum("part").alias("r"))
+    part = part.join(seeds.select("chain", F.col("address").alias("sender")), ["chain", "sender"], "left_anti").repartition("chain", "sender").persist()
+
+    def less_received(rows: DataFrame, of: str, name: str) -> DataFrame:
+        """``rows`` with ``name``: each address's value of ``of`` less the mean of its senders'."""
+        sent = part.join(rows.where(F.col(of) != 0).select("chain", F.col("address").alias("sender"), of), ["chain", "sender"])
+        mean = sent.groupBy("chain", "address").agg(F.sum(F.col("part") * F.col(of)).alias("mean"))
+        return rows.join(mean, ["chain", "address"], "left").withColumn(name, F.col(of) - F.coalesce("mean", F.lit(0.0))).drop("mean")
+
+    dot = lambda a, b: F.coalesce(F.sum(F.col(a) * F.col(b)), F.lit(0.0))
+    # x: the shares so far; r: what is missing in each equation; p: the direction of the next step.
+    rows = open_.join(stolen, ["chain", "address"], "left").select("chain", "address", F.lit(0.0).alias("x"), F.coalesce("r", F.lit(0.0)).alias("r"))
+    rows = store(rows.withColumns({"first": F.col("r"), "p": F.col("r")}), "share_0")
+    rho, missing = rows.agg(dot("r", "r"), F.coalesce(F.max("r"), F.lit(0.0))).first()
     for k in count(1):
-        visited = union_all(rounds)
-        f = frontier.select("chain", "seed", F.col("address").alias("src"))
-        step_direct = f.join(direct, ["chain", "src"]).select("chain", "seed", F.col("dst").alias("address"))
-        via_tx = f.join(ins, ["chain", "src"]).select("chain", "seed", "tx_hash").distinct()
-        step_utxo = via_tx.join(outs, ["chain", "tx_hash"]).select("chain", "seed", F.col("dst").alias("address"))
-        reached = step_direct.unionByName(step_utxo).distinct()
-        new = reached.join(visited.select("chain", "seed", "address"), ["chain", "seed", "address"], "left_anti")
-        frontier = store(new.withColumn("hops", F.lit(k)), f"taint_round_{k}")
-        if frontier.isEmpty():
+        if missing <= STILL:
             break
-        rounds.append(frontier)
-    result = union_all(rounds).groupBy("chain", "address").agg(
-        F.min("hops").cast("int").alias("hops"),
-        F.countDistinct("seed").alias("seed_count"),
-    )
-    return store(result, "taint_reachability")
+        rows = store(less_received(rows, "p", "v"), f"share_{k}a")
+        alpha = rho / rows.agg(dot("first", "v")).first()[0]
+        rows = store(less_received(rows.withColumn("s", F.col("r") - alpha * F.col("v")), "s", "t"), f"share_{k}b")
+        ts, tt, fs, ft = rows.agg(dot("t", "s"), dot("t", "t"), dot("first", "s"), dot("first", "t")).first()
+        omega = ts / tt if tt else 0.0
+        r = F.col("s") - omega * F.col("t")
+        last, rho = rho, fs - omega * ft
+        beta = rho / last * alpha / omega if omega and abs(rho) > 1e-30 else 0.0
+        x = F.col("x") + alpha * F.col("p") + omega * F.col("s")
+        rows = rows.select("chain", "address", "first", x.alias("x"), r.alias("r"), (r + beta * (F.col("p") - omega * F.col("v"))).alias("p"))
+        missing = rows.agg(F.max(F.abs("r"))).first()[0]
+        if not beta and missing > STILL:  # the directions are used up: start again from the shares so far
+            rows = store(rows.withColumns({"first": F.col("r"), "p": F.col("r")}), f"share_{k}c")
+            rho = rows.agg(dot("r", "r")).first()[0]
+    part.unpersist()
+    solved = rows.select("chain", "address", F.least(F.lit(1.0), F.col("x")).alias("taint_share")).where("taint_share > 1e-9")
+    every = solved.unionByName(seeds.select("chain", "address", F.lit(1.0).alias("taint_share")))
+    found = every.join(incoming, ["chain", "address"], "left").withColumn("incoming_usd", F.coalesce("incoming_usd", F.lit(0.0)))
+    return store(found.withColumn("tainted_usd", F.col("taint_share") * F.col("incoming_usd")), "taint_shares")

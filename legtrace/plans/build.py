@@ -17,7 +17,10 @@ from legtrace.operators.base import TRANSFER_BASE_COLUMNS
 from legtrace.operators.common import union_all
 from legtrace.operators.entries import ENTRY_COLUMNS
 from legtrace.plans.case import Case, legs_table_path
-from legtrace.sources.units import finished_units
+from legtrace.plans.incremental import with_units
+from legtrace.plans.published import current, publish
+from legtrace.sources.tables import URL_OBSERVATIONS, input_fingerprint, table_path
+from legtrace.sources.units import UNIT, finished_units
 
 
 class LegsTableMissing(RuntimeError):
@@ -81,9 +84,9 @@ def require_legs_table(case: Case) -> None:
         raise LegsTableMissing(f"no normalized legs table at {path}; normalize the exports first")
 
 
-def run_folder(case: Case, kind: str) -> str:
-    """A fresh folder for one run's tables, named by its time, so that the last by name is the current one."""
-    return posixpath.join(case.home, kind, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+def run_folder(home: str, kind: str) -> str:
+    """A fresh folder for one run's tables, named by its time."""
+    return posixpath.join(home, kind, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
 
 
 def _write_and_count(df: DataFrame, path: str, exclude_placeholder: bool) -> int:
@@ -101,12 +104,38 @@ def build_case_tables(case: Case, folder: str) -> DataFrame:
     themselves are there already, and the legs stay in the legs table.
     """
     require_legs_table(case)
-    spark = case.spark
-    rows = []
+    inputs = case_inputs(case)
+    rows = {}
     for name, df in built_tables(case).items():
-        rows.append((name, _write_and_count(df, posixpath.join(folder, name), True)))
-    report_sources_refresh(case, folder, {"normalized_transactions", *(name for name, _ in rows)})
-    return spark.createDataFrame(rows, "dataset string, row_count long")
+        rows[name] = _write_and_count(df, posixpath.join(folder, name), True)
+    write_reports(case, folder, {"normalized_transactions", *rows})
+    publish(case.spark, case.home, "builds", folder, inputs, rows)
+    return _counts(case.spark, rows)
+
+
+def _counts(spark: SparkSession, rows: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(rows.items()), "dataset string, row_count long")
+
+
+def case_inputs(case: Case) -> str:
+    """What the case tables are made from: the units of its legs, which name file contents, registrations and stablecoins, and the URL list."""
+    units = with_units(case.ok_manifest, case.symbols).agg(F.count("*"), F.sum(F.xxhash64(UNIT).cast("decimal(38,0)"))).first()
+    return f"{units[0]}:{units[1]}:{input_fingerprint(case.spark, [table_path(case.root, URL_OBSERVATIONS)])}"
+
+
+def refresh_case(case: Case) -> DataFrame:
+    """Bring the whole case up to date: legs, case tables and reports; one row per case table with its count.
+
+    Legs of unchanged files stay as they are. If neither files nor registrations nor
+    stablecoins changed since the last published build, that build stays current.
+    Otherwise every table is made anew beside it and published with all others at
+    once, so a run stopped anywhere changes nothing and the next one starts over.
+    """
+    case.legs  # adds the legs of new and changed files to the legs table
+    last = current(case.spark, case.home, "builds")
+    if last is not None and last.inputs == case_inputs(case):
+        return _counts(case.spark, last.row_counts)
+    return build_case_tables(case, run_folder(case.home, "builds"))
 
 
 def report_tables(case: Case) -> dict[str, DataFrame]:
@@ -138,13 +167,16 @@ def report_tables(case: Case) -> dict[str, DataFrame]:
     }
 
 
-def report_sources_refresh(case: Case, folder: str, stored: set[str] = frozenset()) -> DataFrame:
+def write_reports(case: Case, folder: str, stored: set[str] = frozenset()) -> dict[str, int]:
     """Write each report table but those in ``stored`` as its own Parquet dataset under ``folder``; count rows."""
-    rows = []
-    for name, df in report_tables(case).items():
-        if name not in stored:
-            rows.append((name, _write_and_count(df, posixpath.join(folder, name), False)))
-    return case.spark.createDataFrame(rows, "dataset string, row_count long")
+    return {name: _write_and_count(df, posixpath.join(folder, name), False) for name, df in report_tables(case).items() if name not in stored}
+
+
+def report_sources_refresh(case: Case, folder: str) -> DataFrame:
+    """Write all report tables under ``folder`` and publish them in place of the last ones; one row per table with its count."""
+    rows = write_reports(case, folder)
+    publish(case.spark, case.home, "site", folder, case_inputs(case), rows)
+    return _counts(case.spark, rows)
 
 
 def _text_file(spark: SparkSession, path: str, text: str) -> None:

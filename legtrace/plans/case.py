@@ -16,24 +16,33 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from legtrace.operators import base as base_ops
-from legtrace.operators import crosschain, entries, final, legacy, matching
-from legtrace.plans.incremental import refresh_legs
+from legtrace.operators import crosschain, entries, final, flow_graph, legacy, matching, taint
+from legtrace.plans.incremental import refresh_legs, with_units
 from legtrace.plans.storage import StageStore
 from legtrace.sources import manifest as manifest_ops
 from legtrace.sources import stablecoins
-from legtrace.schemas import LEG_COLUMNS
+from legtrace.schemas import LEG_COLUMNS, LEG_SCHEMA
 from legtrace.sources import tables as T
+from legtrace.sources.units import UNIT, read_units
 
 
 class Case:
     """The raw tables under ``root`` and all derived stages."""
 
-    def __init__(self, spark: SparkSession, root: str, store: StageStore | None = None, legs: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, store: StageStore | None = None, legs: DataFrame | None = None,
+        home: str | None = None, inputs: dict[str, DataFrame] | None = None,
+    ):
+        """``inputs`` are raw tables to use instead of those under ``root``; ``home`` is the case's own folder (see ``case_home``)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = store or StageStore(spark)
+        self.inputs = inputs or {}
+        if home is not None:
+            self.__dict__["home"] = home
         if legs is not None:
             self.__dict__["legs"] = legs
 
@@ -50,7 +59,7 @@ class Case:
     # ---- raw inputs -------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
         """A raw table; export tables are spread over the cores when they arrive in few partitions."""
-        df = T.read_table(self.spark, self.root, name)
+        df = self.inputs[name] if name in self.inputs else T.read_table(self.spark, self.root, name)
         return T.spread(df) if name in T.EXPORT_TABLES else df
 
     @cached_property
@@ -93,6 +102,13 @@ class Case:
             known_small=self.manifest_is_small,
         )
 
+    @cached_property
+    def loaded(self) -> DataFrame:
+        """The legs with the unit of the manifest entry that brought them in."""
+        self.legs
+        schema = StructType([*LEG_SCHEMA.fields, StructField(UNIT, StringType())])
+        return read_units(self.spark, legs_table_path(self.home), schema, with_units(self.ok_manifest, self.symbols))
+
     @cached_property
     def numbered(self) -> DataFrame:
         return base_ops.number_legs(self.legs, self._write)
@@ -101,6 +117,16 @@ class Case:
     def base(self) -> DataFrame:
         return self._write(base_ops.transfer_base(self.numbered, self.symbols), "transfer_base")
 
+    @cached_property
+    def flow_edges(self) -> DataFrame:
+        """The flow graph, stored for all reports that follow funds."""
+        return self._write(flow_graph.leg_flow_graph(self.base), "flow_edges")
+
+    @cached_property
+    def seeds(self) -> DataFrame:
+        """The theft addresses, stored."""
+        return self._write(taint.taint_seeds(self.base), "theft_addresses")
+
     @cached_property
     def entries(self) -> DataFrame:
         return self._write(entries.number_entries(self.base, self._write), "label_entries")
@@ -200,8 +226,3 @@ def open_case(spark: SparkSession, root: str) -> Case:
         case = Case(spark, root)
         _OPEN[key] = case
     return case
-
-
-def forget_cases() -> None:
-    """Drop every remembered case so the next ``open_case`` rebuilds from the inputs."""
-    _OPEN.clear()

@@ -22,6 +22,9 @@ from legtrace.sources.units import UNIT, add_units, finished_units, read_units
 RULES = "1"
 """Raise this when normalization changes, so that stored legs are made anew."""
 
+PARTITIONS = ("vendor", "tx_model")
+"""Columns by which the legs table is partitioned."""
+
 _PARTS = ["file_id", "sha256", "export_type", "tx_model", "blockchain", "source_file"]
 
 
@@ -48,5 +51,5 @@ def refresh_legs(
     missing = entries.join(finished_units(spark, table), UNIT, "left_anti")
     if not missing.isEmpty():
         legs = normalize_exports(account_rows, utxo_rows, mixed_rows, missing, symbols, carry=(UNIT,), known_small=known_small)
-        add_units(missing, legs, table)
+        add_units(missing, legs, table, PARTITIONS)
     return read_units(spark, table, LEG_SCHEMA, entries)

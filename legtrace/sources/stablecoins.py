@@ -27,11 +27,6 @@ def stablecoin_set(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def read_stablecoin_text(spark, path: str) -> DataFrame:
-    """The list from a plain text file, one line per row."""
-    return stablecoin_set(spark.read.text(path), "value")
-
-
 def collect_symbols(symbols: DataFrame) -> list[str]:
     """The symbols as a Python list, checked to be non-empty. The list names currencies, not rows of a case."""
     rows = symbols.collect()

@@ -2,7 +2,8 @@
 
 A table is a folder with two plain Parquet datasets, both partitioned by ``run``:
 
-* ``rows``: the data, each row with the unit it belongs to;
+* ``rows``: the data, each row with the unit it belongs to; reading this folder directly
+  also gives the rows of stopped runs and of replaced files, so use ``read_units``;
 * ``units``: which units each run has finished, written after their rows.
 
 A run stopped before it lists its units leaves rows that no reader takes, and the
@@ -35,10 +36,13 @@ def _read(spark: SparkSession, path: str, fields: list[T.StructField]) -> DataFr
         return spark.createDataFrame([], schema)
 
 
-def add_units(units: DataFrame, rows: DataFrame, table: str) -> None:
-    """Write ``rows`` (with a ``unit`` column), then list every unit of ``units`` as finished, those without rows too."""
+def add_units(units: DataFrame, rows: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``rows`` (with a ``unit`` column), then list every unit of ``units`` as finished, those without rows too.
+
+    All runs of a table have the same ``partition_by``; readers that filter by these columns read only their folders.
+    """
     run = f"run=r{uuid.uuid4().hex}"
-    rows.write.mode("error").parquet(posixpath.join(table, "rows", run))
+    rows.write.mode("error").partitionBy(*partition_by).parquet(posixpath.join(table, "rows", run))
     units.select(UNIT).distinct().write.mode("error").parquet(posixpath.join(table, "units", run))
 
 
@@ -52,5 +56,5 @@ def read_units(spark: SparkSession, table: str, schema: T.StructType, wanted: Da
     units = finished_units(spark, table)
     if wanted is not None:
         units = units.join(wanted.select(UNIT).distinct(), UNIT, "left_semi")
-    rows = _read(spark, posixpath.join(table, "rows"), [*schema.fields, *_KEY])
+    rows = _read(spark, posixpath.join(table, "rows"), [*schema.fields, *[k for k in _KEY if k.name not in schema.fieldNames()]])
     return rows.join(units, [UNIT, "run"], "left_semi").select(*schema.fieldNames())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legtrace.operators import normalize
-from legtrace.plans.incremental import with_units
+from legtrace.plans.incremental import PARTITIONS, with_units
 from legtrace.schemas import LEG_COLUMNS, LEG_SCHEMA
 from legtrace.sources.units import UNIT, add_units, finished_units, read_units
 
@@ -84,7 +84,7 @@ def start_leg_ingest(
         def handle(batch: DataFrame, batch_id: int, layout: str = layout) -> None:
             todo = open_entries(spark, layout, batch, entries, legs_table)
             if not todo.isEmpty():
-                add_units(todo, normalize_batch(layout, batch, todo, symbols), legs_table)
+                add_units(todo, normalize_batch(layout, batch, todo, symbols), legs_table, PARTITIONS)
 
         w = raw_stream(spark, folder, raw_schemas[layout]).writeStream.foreachBatch(handle)
         w = w.option("checkpointLocation", posixpath.join(checkpoint, layout))

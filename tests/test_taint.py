@@ -7,7 +7,7 @@ import random
 
 from legs import leg, legs_frame
 
-from legtrace.operators.taint import taint_hop_reachability
+from legtrace.operators.taint import address_taint_share, taint_hop_reachability
 from legtrace.plans.case import Case
 
 
@@ -75,5 +75,48 @@ def _brute(rows):
 def test_reachability_matches_brute_force(spark):
     rows = _graph_legs()
     case = Case.from_legs(spark, legs_frame(spark, rows), ["USDT"])
-    got = {(r.chain, r.address): (r.hops, r.seed_count) for r in taint_hop_reachability(case.base, case._write).collect()}
+    got = {(r.chain, r.address): (r.hops, r.seed_count) for r in taint_hop_reachability(case.flow_edges, case.seeds, case._write).collect()}
     assert got == _brute(rows)
+
+
+def test_shares_solve_the_flow_equations(spark):
+    # a0 steals; funds circle between b and c with little loss, and among d and e without any thief.
+    pay = [("a0", "b", 1), ("clean", "b", 9), ("c", "b", 990), ("b", "c", 500), ("b", "b", 40), ("c", "f", 3), ("x", "f", 1), ("d", "e", 5), ("e", "d", 5), ("b", "a0", 7), ("g", "h", None), ("a0", "h", None)]
+    rows = [leg(f"t{i}", model="account", chain="tron", src=s, src_label="[TA] thief" if s == "a0" else None, dst=d, asset="TRX", usd=u and float(u)) for i, (s, d, u) in enumerate(pay)]
+    rng = random.Random(5)
+    more = [(f"n{rng.randrange(60)}", f"n{rng.randrange(60)}", rng.randint(1, 99)) for _ in range(200)] + [("a0", "n1", 5)]
+    rows += [leg(f"m{i}", model="account", chain="tron", src=s, dst=d, asset="TRX", usd=u and float(u)) for i, (s, d, u) in enumerate(more)]
+    case = Case.from_legs(spark, legs_frame(spark, rows), ["USDT"])
+    got = {r.address: (r.taint_share, r.incoming_usd, r.tainted_usd) for r in address_taint_share(case.flow_edges, case.seeds, case._write).collect()}
+
+    usd = collections.defaultdict(float)
+    for s, d, u in pay + more:
+        usd[s, d] += u or 0
+    into = collections.defaultdict(float)
+    for (_, d), u in usd.items():
+        into[d] += u
+    share = dict.fromkeys({a for e in usd for a in e}, 0.0) | {"a0": 1.0}
+    for _ in range(20_000):
+        new = dict.fromkeys(share, 0.0)
+        for (s, d), u in usd.items():
+            if u:
+                new[d] += share[s] * u / into[d]
+        share = new | {"a0": 1.0}
+    want = {a: s for a, s in share.items() if s > 1e-9}
+    assert got.keys() == want.keys() and "d" not in got and "h" not in got
+    assert all(abs(got[a][0] - s) < 1e-6 and got[a][1] == into[a] and abs(got[a][2] - s * into[a]) < 1e-3 for a, s in want.items())
+
+
+def test_outputs_are_divided_by_what_each_input_paid(spark):
+    rows = [leg("u1", src=s, direction="in", value=v) for s, v in (("a", 1.0), ("a", 2.0), ("b", 1.0), ("c", None))]
+    rows += [leg("u1", dst=d, direction="out", value=v, usd=u, time=t) for d, v, u, t in (("x", 2.0, 20.0, None), ("x", 1.0, None, "2025-03-01"), ("a", 0.5, None, "2025-01-05"))]
+    rows += [leg("u2", src=s, direction="in", value=0.0) for s in ("a", "b")] + [leg("u2", dst="x", direction="out", value=4.0, chain="bitcoin", time="2025-02-01")]
+    rows += [leg("d1", model="account", chain=None, src="p", dst="p", asset=" ", value=None)] * 2
+    case = Case.from_legs(spark, legs_frame(spark, rows), ["USDT"])
+    got = {(r.chain, r.from_address, r.to_address, r.asset): r for r in case.flow_edges.collect()}
+    assert {k[1:3] for k in got} == {(s, d) for s in "abc" for d in "xa"} | {("p", "p")}
+    ax = got["bitcoin", "a", "x", "BTC"]
+    assert (ax.legs, ax.transactions, ax.amount_value, ax.amount_usd_value, str(ax.first_ts), str(ax.last_ts)) == (3, 2, 0.75 * 3 + 2, 15.0, "2025-02-01 00:00:00", "2025-03-01 00:00:00")
+    pp = got[None, "p", "p", None]
+    assert (pp.legs, pp.transactions, pp.amount_value) == (2, 1, None)
+    assert sum(r.amount_value for k, r in got.items() if k[0]) == 3.0 + 0.5 + 4.0
