@@ -1,7 +1,8 @@
 """Toxicity from the nearest labelled examples by TF-IDF cosine, with the examples as evidence.
 
-Vectors have all words of a text. Document frequencies are counted over all
-documents, and words that toxic examples prefer weigh more, since a text is
+Vectors have all words of a text. Document frequencies of the examples' words are
+counted over all documents; any other word, which can match none, weighs as one of a
+single document. Words that toxic examples prefer weigh more, since a text is
 toxic by few of its words. Examples with the same vector form one profile, which
 votes with all of them. A text is compared with every profile: frequent words by
 a matrix product, the others through an inverted index. The largest cosine of
@@ -35,9 +36,6 @@ BLOCK = 32
 PLAIN = 0.1
 """Weight of a word that toxic examples don't prefer; the logarithm of its lift in toxic examples is added for others."""
 
-RAREST = 50_000
-"""Words of fewer than one in so many documents weigh as if they were that frequent, or in one document."""
-
 FREQUENT = 0.04
 """Share of profiles from which a word is compared by matrix product."""
 
@@ -77,31 +75,23 @@ def example_terms(documents: DataFrame, labels: DataFrame, most: int = MOST_EXAM
     return rows.mapInArrow(run, "doc_id long, label int, terms array<long>, times array<int>")
 
 
-def document_frequencies(documents: DataFrame) -> DataFrame:
-    """term and n, the number of documents that have it."""
-
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        terms, n = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(terms)
-        terms, n = terms[order], n[order]
-        first = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]]) if len(terms) else np.zeros(0, np.int64)
-        return terms[first], np.add.reduceat(n, first) if len(first) else n
+def document_frequencies(documents: DataFrame, terms: np.ndarray) -> DataFrame:
+    """For each of the sorted ``terms`` that a document has, its place and n, the number of documents that have it."""
+    sent = documents.sparkSession.sparkContext.broadcast(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch = lambda terms, n: pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        known = sent.value
+        n = np.zeros(len(known), np.int64)
         for b in batches:
             for _, h, before in W.hashed_words(b.column("text"), W.ALNUM):
-                term = distinct_terms(h, before)[1]
-                parts.append(merged([(term, np.ones(len(term), np.int64))]))
-            if sum(len(t) for t, _ in parts) > 1 << 21:
-                parts = [merged(parts)]
-                if len(parts[0][0]) > 1 << 20:
-                    yield batch(*parts.pop())
-        if parts:
-            yield batch(*merged(parts))
+                h = h.view(np.int64)
+                place = np.minimum(np.searchsorted(known, h), len(known) - 1)
+                own = known[place] == h
+                n += np.bincount(distinct_terms(place[own], np.r_[0, np.cumsum(own)][before])[1], minlength=len(known))
+        place = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int32)), pa.array(n[place])], ["place", "n"])
 
-    return documents.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return documents.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
 
 
 class BlockMaxIndex:
@@ -211,7 +201,7 @@ class BlockMaxIndex:
 
 
 def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> BlockMaxIndex:
-    """Learn from ``labels`` (doc_id, label 0 or 1). What reaches the driver is bounded by ``most`` examples and by ``RAREST``.
+    """Learn from ``labels`` (doc_id, label 0 or 1). What reaches the driver is bounded by ``most`` examples.
 
     Rows with a null doc_id or another label are ignored. Without toxic examples
     every text gets a low score.
@@ -221,12 +211,11 @@ def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, most: int
     own, times = (found[c].combine_chunks().flatten().to_numpy() for c in ("terms", "times"))
     ends = np.concatenate([[0], np.cumsum(found["terms"].combine_chunks().value_lengths().to_numpy())]).astype(np.int64)
 
-    total = documents.count()
-    least = max(2, -(-total // RAREST))
-    frequent = document_frequencies(documents).where(F.col("n") >= least).toArrow()
-    terms = np.union1d(frequent["term"].to_numpy(), own)
-    n = np.full(len(terms), least - 1)
-    n[np.searchsorted(terms, frequent["term"].to_numpy())] = frequent["n"].to_numpy()
+    total, terms = documents.count(), np.unique(own)
+    n = np.zeros(len(terms), np.int64)
+    if len(terms):
+        counted = document_frequencies(documents, terms).toArrow()
+        n[counted["place"].to_numpy()] = counted["n"].to_numpy()
     idf = np.log((total + 1) / (n + 1)) + 1
 
     toxic, clean = int(label.sum()), int((label == 0).sum())
@@ -238,7 +227,7 @@ def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, most: int
     for doc_id, v, a, b in zip(found["doc_id"].to_pylist(), label.tolist(), ends, ends[1:]):
         order = np.argsort(own[a:b])
         examples.append((doc_id, v, own[a:b][order], times[a:b][order]))
-    return BlockMaxIndex(terms, idf * (PLAIN + np.maximum(np.log(lift), 0)), float(np.log((total + 1) / least) + 1) * PLAIN, examples)
+    return BlockMaxIndex(terms, idf * (PLAIN + np.maximum(np.log(lift), 0)), float(np.log((total + 1) / 2) + 1) * PLAIN, examples)
 
 
 def score(documents: DataFrame, index: BlockMaxIndex) -> DataFrame:
