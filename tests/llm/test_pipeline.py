@@ -61,3 +61,11 @@ def test_rows_without_an_id_or_with_a_repeated_one_are_judged_by_themselves(spar
         assert {(7, clean[4]), (7, clean[4] + " y")} & left, name
         if name != "near duplicates":
             assert {(None, t) for t in clean[:3]} <= left, name
+
+
+def test_short_benchmark_items_only_remove_documents_made_of_them(spark, scratch):
+    spark.createDataFrame([("a", "yes"), ("b", "one two three four five six seven eight nine ten eleven")], "item_id string, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    texts = ["well yes that is a clean text", "Yes", "two three four five six seven eight nine ten ELEVEN and much more text follows here", None, ""]
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, row_key long")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert kept.columns == docs.columns and {(r.doc_id, r.row_key) for r in kept.collect()} == {(0, 0), (3, 3), (4, 4)}
