@@ -12,6 +12,7 @@ neighbours are exact.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from functools import cached_property
 from hashlib import blake2b
@@ -42,6 +43,9 @@ FREQUENT = 0.04
 TEXTS = 64
 """Texts compared at once."""
 
+PART = 16 << 20
+"""Bytes of a stored part of the index."""
+
 PRIOR_VOTES = 0.5
 """Votes of no similarity that the overall share of toxic examples adds to each judgement."""
 
@@ -200,37 +204,63 @@ class BlockMaxIndex:
         return out
 
 
-def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> BlockMaxIndex:
-    """Learn from ``labels`` (doc_id, label 0 or 1). What reaches the driver is bounded by ``most`` examples.
+class StoredIndex:
+    """An index as bytes, opened once by each worker process."""
 
-    Rows with a null doc_id or another label are ignored. Without toxic examples
-    every text gets a low score.
-    """
-    found = StageStore(spark).write(example_terms(documents, labels, most), "examples").toArrow().combine_chunks()
-    label = found["label"].to_numpy()
-    own, times = (found[c].combine_chunks().flatten().to_numpy() for c in ("terms", "times"))
-    ends = np.concatenate([[0], np.cumsum(found["terms"].combine_chunks().value_lengths().to_numpy())]).astype(np.int64)
+    def __init__(self, content: bytes):
+        self.content = content
+
+    @cached_property
+    def opened(self) -> BlockMaxIndex:
+        return pickle.loads(self.content)
 
-    total, terms = documents.count(), np.unique(own)
-    n = np.zeros(len(terms), np.int64)
-    if len(terms):
-        counted = document_frequencies(documents, terms).toArrow()
-        n[counted["place"].to_numpy()] = counted["n"].to_numpy()
-    idf = np.log((total + 1) / (n + 1)) + 1
 
+def _build(terms: np.ndarray, idf: np.ndarray, other: float, rows: pa.Table) -> BlockMaxIndex:
+    """The index of examples (doc_id, label, terms, times), whose distinct terms are ``terms``."""
+    label = rows["label"].to_numpy()
+    own, times = (rows[c].combine_chunks().flatten().to_numpy() for c in ("terms", "times"))
+    ends = np.concatenate([[0], np.cumsum(rows["terms"].combine_chunks().value_lengths().to_numpy())]).astype(np.int64)
     toxic, clean = int(label.sum()), int((label == 0).sum())
     slot, of = np.searchsorted(terms, own), np.repeat(label, np.diff(ends))
     prior = (toxic + 0.5) / (toxic + clean + 1)
     in_toxic, in_clean = (np.bincount(slot[of == v], minlength=len(terms)) for v in (1, 0))
     lift = ((in_toxic + prior) / (toxic + 1)) / ((in_clean + 1 - prior) / (clean + 1))
     examples = []
-    for doc_id, v, a, b in zip(found["doc_id"].to_pylist(), label.tolist(), ends, ends[1:]):
+    for doc_id, v, a, b in zip(rows["doc_id"].to_pylist(), label.tolist(), ends, ends[1:]):
         order = np.argsort(own[a:b])
         examples.append((doc_id, v, own[a:b][order], times[a:b][order]))
-    return BlockMaxIndex(terms, idf * (PLAIN + np.maximum(np.log(lift), 0)), float(np.log((total + 1) / 2) + 1) * PLAIN, examples)
+    return BlockMaxIndex(terms, idf * (PLAIN + np.maximum(np.log(lift), 0)), other, examples)
+
+
+def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> StoredIndex:
+    """Learn from ``labels`` (doc_id, label 0 or 1).
+
+    One task builds the index, whose size ``most`` examples bound, and stores it in parts;
+    only its bytes and the examples' words with their frequencies reach the driver.
+    Rows with a null doc_id or another label are ignored. Without toxic examples every
+    text gets a low score.
+    """
+    store = StageStore(spark)
+    found = store.write(example_terms(documents, labels, most), "examples")
+    terms = np.sort(found.select(F.explode("terms").alias("term")).distinct().toArrow()["term"].to_numpy())
+    total, n = documents.count(), np.zeros(len(terms), np.int64)
+    if len(terms):
+        counted = document_frequencies(documents, terms).toArrow()
+        n[counted["place"].to_numpy()] = counted["n"].to_numpy()
+    sent = spark.sparkContext.broadcast((terms, np.log((total + 1) / (n + 1)) + 1, float(np.log((total + 1) / 2) + 1) * PLAIN))
+    schema = pa.schema([("doc_id", pa.int64()), ("label", pa.int32()), ("terms", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches([pa.RecordBatch.from_arrays([b.column(f.name).cast(f.type) for f in schema], schema=schema) for b in batches], schema)
+        content = pickle.dumps(_build(*sent.value, rows.combine_chunks()), protocol=5)
+        for part, first in enumerate(range(0, len(content), PART)):
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([content[first:first + PART]], pa.binary())], ["part", "content"])
+
+    parts = store.write(found.repartition(1).mapInArrow(run, "part int, content binary"), "index")
+    return StoredIndex(b"".join(r.content for r in parts.orderBy("part").toLocalIterator()) or pickle.dumps(_build(*sent.value, schema.empty_table())))
 
 
-def score(documents: DataFrame, index: BlockMaxIndex) -> DataFrame:
+def score(documents: DataFrame, index: StoredIndex) -> DataFrame:
     """doc_id, score (0 to 1) and evidence (doc_ids of near examples) of each document, from its whole text.
 
     Null and empty texts, and texts without any word, get the share of toxic ones
@@ -240,7 +270,7 @@ def score(documents: DataFrame, index: BlockMaxIndex) -> DataFrame:
     sent = documents.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = sent.value
+        index = sent.value.opened
         for b in batches:
             for row, h, before in W.hashed_words(b.column("text"), W.ALNUM):
                 n = len(before) - 1
