@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legtrace.llm import words as W
+from legtrace.llm.ball_tree import ranges
 from legtrace.plans.storage import StageStore
 
 MOST_EXAMPLES = 20_000
@@ -43,6 +44,9 @@ FREQUENT = 0.04
 TEXTS = 64
 """Texts compared at once."""
 
+POSTINGS = 1 << 20
+"""Postings added up at once, whatever the length of the texts."""
+
 PART = 16 << 20
 """Bytes of a stored part of the index."""
 
@@ -102,7 +106,7 @@ class BlockMaxIndex:
     """Profiles of labelled examples, searched by exact cosine."""
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, other: float, examples: list[tuple[int, int, np.ndarray, np.ndarray]]):
-        """``weights`` of the sorted ``terms``, and of any ``other``; examples are (doc_id, label, terms, times), terms ascending."""
+        """``weights`` of the sorted ``terms``, and of any ``other``; examples are (doc_id, label, terms, times), equal sets of terms in the same order."""
         self.terms, self.weights = terms, np.append(weights, other)
         votes: dict[bytes, list] = {}
         for doc_id, label, own, times in sorted(examples, key=lambda e: e[:2]):
@@ -119,7 +123,9 @@ class BlockMaxIndex:
         self.size = -(-len(profiles) // BLOCK) * BLOCK
         of = np.repeat(np.arange(len(profiles), dtype=np.int32), [len(v[3]) for v in profiles])
         own, times = (np.concatenate([v[k] for v in profiles]) if profiles else np.zeros(0, np.int64) for k in (3, 4))
+        del votes, profiles
         slot = self.slots(own).astype(np.int32)
+        del own
         order = np.argsort(slot, kind="stable")
         self.profile, self.times = of[order], times[order].astype(np.int32)
         self.starts = np.searchsorted(slot[order], np.arange(len(terms) + 2)).astype(np.int32)
@@ -168,9 +174,15 @@ class BlockMaxIndex:
         text, slot, weight = text[rare], slot[rare], weight[rare]
         first = self.starts[slot].astype(np.int64)
         length = self.starts[slot + 1] - first
-        at = np.arange(length.sum()) + np.repeat(first - np.cumsum(length) + length, length)
-        rest = np.bincount(np.repeat(text * self.size, length) + self.profile[at], np.repeat(weight, length) * self.weight[at], n * self.size)
-        return frequent @ dense + rest.reshape(n, self.size)
+        sums = frequent @ dense
+        flat = sums.reshape(-1)
+        ends = np.cumsum(length)
+        cuts = np.unique(np.r_[0, np.searchsorted(ends, np.arange(POSTINGS, ends[-1] if len(ends) else 0, POSTINGS), "right"), len(length)])
+        for a, z in zip(cuts, cuts[1:]):
+            size = length[a:z]
+            at = ranges(first[a:z], size)
+            flat += np.bincount(np.repeat(text[a:z] * self.size, size) + self.profile[at], np.repeat(weight[a:z], size) * self.weight[at], n * self.size)
+        return sums
 
     def nearest(self, text: np.ndarray, terms: np.ndarray, times: np.ndarray, n: int, k: int = NEIGHBOURS) -> list[list[tuple[float, int]]]:
         """For each of ``n`` texts, (cosine, profile) of the ``k`` nearest profiles that share a term, nearest first."""
@@ -221,14 +233,13 @@ def _build(terms: np.ndarray, idf: np.ndarray, other: float, rows: pa.Table) ->
     own, times = (rows[c].combine_chunks().flatten().to_numpy() for c in ("terms", "times"))
     ends = np.concatenate([[0], np.cumsum(rows["terms"].combine_chunks().value_lengths().to_numpy())]).astype(np.int64)
     toxic, clean = int(label.sum()), int((label == 0).sum())
-    slot, of = np.searchsorted(terms, own), np.repeat(label, np.diff(ends))
     prior = (toxic + 0.5) / (toxic + clean + 1)
-    in_toxic, in_clean = (np.bincount(slot[of == v], minlength=len(terms)) for v in (1, 0))
+    slot = np.searchsorted(terms, own).astype(np.int32)
+    in_toxic = np.bincount(slot[np.repeat(label == 1, np.diff(ends))], minlength=len(terms))
+    in_clean = np.bincount(slot, minlength=len(terms)) - in_toxic
+    del slot
     lift = ((in_toxic + prior) / (toxic + 1)) / ((in_clean + 1 - prior) / (clean + 1))
-    examples = []
-    for doc_id, v, a, b in zip(rows["doc_id"].to_pylist(), label.tolist(), ends, ends[1:]):
-        order = np.argsort(own[a:b])
-        examples.append((doc_id, v, own[a:b][order], times[a:b][order]))
+    examples = [(doc_id, v, own[a:b], times[a:b]) for doc_id, v, a, b in zip(rows["doc_id"].to_pylist(), label.tolist(), ends, ends[1:])]
     return BlockMaxIndex(terms, idf * (PLAIN + np.maximum(np.log(lift), 0)), other, examples)
 
 
