@@ -219,9 +219,9 @@ def cross_chain_warnings(spark: SparkSession, root: str) -> DataFrame:
     return crosschain.cross_chain_warnings(open_case(spark, root).pairs)
 
 
-def issue_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Legs that need review with their flags (placeholder row when none)."""
-    return crosschain.issue_report(open_case(spark, root).issues)
+def issue_rows(spark: SparkSession, root: str, chain_filter: str = "all") -> DataFrame:
+    """Legs of one chain, or of all, that need review with their flags (placeholder row when none)."""
+    return crosschain.issue_report(reports.select_chain(open_case(spark, root).issues, chain_filter))
 
 
 # ---- reports --------------------------------------------------------------
@@ -384,6 +384,14 @@ def qa_cross_chain_label_groups(spark: SparkSession, root: str) -> DataFrame:
     return quality.qa_cross_chain_label_groups(_tx(spark, root))
 
 
+def qa_deposit_label_groups(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_deposit_label_groups(_tx(spark, root))
+
+
+def qa_cross_chain_hash_groups(spark: SparkSession, root: str) -> DataFrame:
+    return quality.qa_cross_chain_hash_groups(_tx(spark, root))
+
+
 def qa_victim_type_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.qa_victim_type_rows(_tx(spark, root))
 

@@ -210,6 +210,21 @@ def qa_cross_chain_label_groups(tx: DataFrame) -> DataFrame:
     )
 
 
+def qa_deposit_label_groups(tx: DataFrame) -> DataFrame:
+    """Deposit-address legs per recipient label and what was parsed from it."""
+    parts = tx.filter(_da(tx)).select(F.col("to_types").alias("recipient_types"), F.col("to_counterparty").alias("recipient_service"), F.col("to_label").alias("recipient_label"))
+    return parts.groupBy("recipient_types", "recipient_service", "recipient_label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def qa_cross_chain_hash_groups(tx: DataFrame) -> DataFrame:
+    """Cross-chain legs per id, direction and transaction, those with conflicting tags included."""
+    return tx.filter(F.col("tx_is_cross_chain")).groupBy("tx_cc_id", "tx_cc_direction", "tx_hash").agg(
+        F.count(F.lit(1)).alias("transfer_rows"),
+        count_if(F.col("cc_match_eligible")).alias("eligible_rows"),
+        F.min("transfer_label").alias("example_transfer_label"),
+    )
+
+
 def _latest(tx: DataFrame, cond, cols: list[str], top: int) -> DataFrame:
     return tx.filter(cond).orderBy(*_latest_order()).limit(top).select(*cols)
 
