@@ -51,7 +51,7 @@ class StageStore:
     def path(self, name: str) -> str:
         return posixpath.join(self.folder, name)
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once and return a DataFrame reading the written copy.
 
         The write's Spark jobs carry the stage name as their description, so
@@ -61,10 +61,7 @@ class StageStore:
         previous = sc.getLocalProperty("spark.job.description")
         sc.setJobDescription(f"legtrace stage {name}")
         try:
-            w = df.write.mode("error")
-            if partition_by:
-                w = w.partitionBy(*partition_by)
-            w.parquet(self.path(name))
+            df.write.mode("error").parquet(self.path(name))
         finally:
             sc.setJobDescription(previous)
         return self.spark.read.parquet(self.path(name))
