@@ -535,3 +535,11 @@ def incremental_leg_refresh(spark: SparkSession, root: str) -> DataFrame:
 def service_flow_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Deposits per chain, service, asset and day with gross and stolen sums."""
     return reports.service_flow_timeline(open_case(spark, root).transactions)
+
+
+def unpriced_stablecoin_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Stablecoin legs whose USD was taken from the native value, with the asset's price on other legs."""
+    case = open_case(spark, root)
+    exports = [case.raw(t) for t in T.EXPORT_TABLES]
+    unfilled = normalize.normalize_exports(*exports, case.ok_manifest, [], known_small=case.manifest_is_small)
+    return reports.unpriced_stablecoin_legs(unfilled, case.symbols)

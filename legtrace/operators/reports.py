@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legtrace.functions.labels import has_item_slash_exact, parse_address_label
-from legtrace.functions.text import clean_label, initcap_first, trim_ws, upper_trim
+from legtrace.functions.text import clean_label, initcap_first, lower_trim, trim_ws, upper_trim
 from legtrace.operators.base import leg_format, stable_usd
 from legtrace.operators.common import count_if, with_placeholder
 
@@ -234,3 +234,19 @@ def service_flow_timeline(tx: DataFrame) -> DataFrame:
         F.sum("stolen_amount_value").alias("stolen_amount_value"),
         F.sum("stolen_amount_usd_value").alias("stolen_amount_usd_value"),
     )
+
+
+def unpriced_stablecoin_legs(unfilled: DataFrame, symbols: list[str]) -> DataFrame:
+    """Stablecoin legs without a USD value of their own, which take the native value, with the asset's price on other legs.
+
+    ``unfilled`` are normalized legs as exported, before any stablecoin is priced.
+    """
+    legs = unfilled.withColumn("asset", upper_trim("asset")).filter(F.col("asset").isin(*symbols) & F.col("value").isNotNull())
+    priced = legs.filter(F.col("usd").isNotNull()).groupBy("asset").agg(F.count(F.lit(1)).alias("priced_legs"), F.sum("usd").alias("_usd"), F.sum("value").alias("_value"))
+    price = F.when(F.col("_value") != 0, F.col("_usd") / F.col("_value"))
+    return legs.filter(F.col("usd").isNull()).join(priced, "asset", "left").select(
+        "source_file", "vendor", F.col("blockchain").alias("chain"), F.col("time").alias("ts"), F.col("tx").alias("tx_hash"), lower_trim("direction").alias("direction"),
+        F.col("source_address").alias("from_address"), F.col("destination_address").alias("to_address"), "asset",
+        F.col("value").alias("amount_value"), F.col("value").alias("amount_usd_value"),
+        F.coalesce("priced_legs", F.lit(0)).cast("long").alias("priced_legs"), price.alias("usd_per_unit"),
+    )

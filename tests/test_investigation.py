@@ -9,7 +9,7 @@ import random
 import pytest
 from legs import leg, legs_frame
 
-from legtrace.operators import addresses, funds_trace, reconciliation
+from legtrace.operators import addresses, funds_trace, reconciliation, reports
 from legtrace.plans.case import Case
 
 
@@ -122,3 +122,10 @@ def test_every_row_of_an_export_is_accounted_for(spark):
         ("1", "a.csv", "ok", 4, 2, 1, 1, 0), ("2", "m.csv", "ok", 3, 1, 1, 0, 1), ("3", "b.csv", "missing_blockchain", 1, 0, 0, 0, 0),
         ("4", None, "missing_source_file", 0, 0, 0, 0, 0), ("5", "empty.csv", "ok", 0, 0, 0, 0, 0), (None, "lost.csv", "unregistered", 1, 0, 0, 0, 0),
     }
+
+
+def test_stablecoins_without_a_price(spark):
+    rows = [leg("a", asset=" usdt", value=5.0), leg("b", asset="USDT", value=4.0, usd=3.0), leg("c", asset="usdt", value=6.0, usd=6.0), leg("d", asset="DAI", value=1.0),
+            leg("e", asset="USDT", value=None), leg("f", asset="BTC", value=1.0), leg("a", asset="USDT", value=5.0)]
+    got = [(r.tx_hash, r.asset, r.amount_usd_value, r.priced_legs, r.usd_per_unit) for r in reports.unpriced_stablecoin_legs(legs_frame(spark, rows), ["USDT", "DAI"]).collect()]
+    assert sorted(got, key=str) == [("a", "USDT", 5.0, 2, 0.9), ("a", "USDT", 5.0, 2, 0.9), ("d", "DAI", 1.0, 0, None)]
