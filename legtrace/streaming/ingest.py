@@ -1,12 +1,13 @@
 """Normalizing export files as they arrive.
 
 Each export layout lands in its own folder as files (one file per export, in
-the order the manifest registered them). A file stream per folder reads one
-file per micro-batch, so a file is always processed whole: the address rows of
-a mixed-layout file label the transfer rows of the same file.
+the order the manifest registered them). A file stream per folder reads whole
+files, as many per micro-batch as have arrived up to a size, so a file is never
+divided: the address rows of a mixed-layout file label the transfer rows of the
+same file.
 
 Each micro-batch is normalized with the static manifest and stablecoin list and
-added to the legs table as the units of its file's manifest entries. A file whose
+added to the legs table as the units of its files' manifest entries. A file whose
 units are finished is skipped, so neither a replayed batch nor a new streaming
 checkpoint repeats it, and no time cut-off drops late re-exported files.
 """
@@ -24,6 +25,10 @@ from legtrace.schemas import LEG_COLUMNS, LEG_SCHEMA
 from legtrace.sources.units import UNIT, add_units, finished_units, read_units
 
 
+BATCH_BYTES = 4 << 30
+"""Size of the arrived files that one micro-batch takes together. A backlog of thousands of small files then costs a few batches."""
+
+
 def normalize_batch(layout: str, rows: DataFrame, entries: DataFrame, symbols: list[str]) -> DataFrame:
     """Legs, with their units, of one micro-batch of raw export rows of ``layout``."""
     carry = (UNIT,)
@@ -43,7 +48,7 @@ def open_entries(spark: SparkSession, layout: str, batch: DataFrame, entries: Da
 
 
 def raw_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """A file stream over a landing folder, oldest file first, one file per micro-batch.
+    """A file stream over a landing folder, oldest file first, up to ``BATCH_BYTES`` per micro-batch.
 
     A landing folder that nothing has arrived in yet is created empty, so the
     stream can start before the first file of its layout.
@@ -55,7 +60,7 @@ def raw_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
         fs.mkdirs(p)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .option("latestFirst", False)
         .option("recursiveFileLookup", True)
         .parquet(folder)
