@@ -1,10 +1,10 @@
 """Daily flows kept current while export files stream in.
 
-Every micro-batch (one arriving export file) is normalized, each leg's legacy
-stolen USD is read from its label, and the legs are summed per (chain, day,
-asset). These partial sums are added to a table as the units of the file's
+Every micro-batch (the export files that have arrived) is normalized, each leg's
+legacy stolen USD is read from its label, and the legs are summed per (chain, day,
+asset). These partial sums are added to a table as the units of the files'
 manifest entries, so no file counts twice. Then the new totals of exactly the
-groups that the file touched are added to a table of updates, including old days
+groups that the files touched are added to a table of updates, including old days
 reached by late re-exported files; no watermark drops anything. Each table lists
 its own finished units: a job stopped between the two writes adds the missing
 updates when the batch is replayed.
@@ -81,7 +81,7 @@ def start_daily_flows(
     """Start one stream per layout that keeps daily flow totals in ``table``.
 
     ``table``/partials holds the partial sums of each file; ``table``/updates
-    receives, per file, the refreshed totals of the groups it touched.
+    receives, per micro-batch, the refreshed totals of the groups that it touched.
     """
     entries = with_units(ok_manifest, symbols)
     queries = []
