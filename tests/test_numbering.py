@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from legtrace.operators import numbering
 from legtrace.operators.numbering import apply_offsets, assign_ranges, ranges_for
 from legtrace.plans.storage import StageStore
 
@@ -50,3 +51,10 @@ def test_ids_are_stable_when_read_again(spark):
 def test_ranges_follow_the_size_of_the_input():
     assert ranges_for(10, cores=8) == 8
     assert ranges_for(100 * 10**12, cores=4000) == 93133
+
+
+def test_ranges_allow_for_rows_that_grow_when_they_are_read(spark, monkeypatch):
+    rows = StageStore(spark).write(spark.range(0, 200_000, 1, 1).selectExpr("sha1(string(id)) AS h"), "hashes")
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    monkeypatch.setattr(numbering, "ranges_for", lambda size, cores: size)
+    assert numbering.range_count(rows) >= 4 * size

@@ -8,6 +8,8 @@ import datetime as dt
 import pytest
 
 from legtrace import jobs
+from legtrace.operators import quality
+from legtrace.plans.case import Case
 
 
 def _deposit_rows(spark, folder):
@@ -92,3 +94,14 @@ def test_approximate_counts_are_exact_for_small_groups(spark, data_dir):
             assert r.approx_distinct_transactions == n
         else:
             assert abs(r.approx_distinct_transactions - n) <= 0.02 * n
+
+
+def test_a_report_moves_only_the_columns_that_it_uses(spark, data_dir):
+    case = Case(spark, f"{data_dir}/sf0.001")
+    totals = quality.qa_totals_by_asset(case.report_rows)
+    lines = totals._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    plan = "\n".join(line for line in lines if "Relation [" not in line)  # what is read, without what the files hold
+    assert "transactions" not in case.__dict__ and "stolen_amount_value" in plan
+    assert not any(c in plan for c in ("to_label", "from_types", "source_file"))
+    key = lambda df: sorted((r.asset or "", r.transfer_rows, round(r.total_stolen_amount_value or 0, 6)) for r in df.collect())
+    assert key(totals) == key(quality.qa_totals_by_asset(case.transactions))
