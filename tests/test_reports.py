@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import os
 
 import pytest
 
 from legtrace import jobs
 from legtrace.operators import quality
+from legtrace.plans import build
 from legtrace.plans.case import Case
 
 
@@ -105,3 +107,12 @@ def test_a_report_moves_only_the_columns_that_it_uses(spark, data_dir):
     assert not any(c in plan for c in ("to_label", "from_types", "source_file"))
     key = lambda df: sorted((r.asset or "", r.transfer_rows, round(r.total_stolen_amount_value or 0, 6)) for r in df.collect())
     assert key(totals) == key(quality.qa_totals_by_asset(case.transactions))
+
+
+def test_review_files_are_compressed_and_whole(spark, data_dir, scratch):
+    case = Case(spark, f"{data_dir}/sf0.001")
+    [row] = build.review_export(case, scratch, "tables").collect()
+    folder = f"{scratch}/tables/normalized_legs"
+    parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+    assert parts and all(f.endswith(".csv.gz") for f in parts)
+    assert row.row_count == case.legs.count() == spark.read.options(header=True, multiLine=True, escape='"').csv(folder).count()
