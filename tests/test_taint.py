@@ -9,6 +9,7 @@ from legs import leg, legs_frame
 
 from legtrace.operators.taint import address_taint_share, taint_hop_reachability
 from legtrace.plans.case import Case
+from legtrace.plans.storage import StageStore
 
 
 def _graph_legs(seed: int = 7):
@@ -120,3 +121,20 @@ def test_outputs_are_divided_by_what_each_input_paid(spark):
     pp = got[None, "p", "p", None]
     assert (pp.legs, pp.transactions, pp.amount_value) == (2, 1, None)
     assert sum(r.amount_value for k, r in got.items() if k[0]) == 3.0 + 0.5 + 4.0
+
+
+def test_pairs_that_meet_at_a_hub_are_counted_not_listed(spark, scratch):
+    edges = [("c", f"a{i}", "hub") for i in range(200)] + [("c", "hub", f"a{i}") for i in range(200)]
+    seeds = spark.createDataFrame([("c", f"a{i}") for i in range(150)] + [(None, "x")], "chain string, address string")
+    store, listed = StageStore(spark, scratch), []
+
+    def write(df, name):
+        stored = store.write(df, name)
+        if name.startswith("taint_round"):
+            listed.append(stored.where("chain IS NOT NULL").count())
+        return stored
+
+    got = taint_hop_reachability(spark.createDataFrame(edges, "chain string, from_address string, to_address string"), seeds, write).collect()
+    want = {("c", f"a{i}"): (0 if i < 150 else 2, 150) for i in range(200)} | {("c", "hub"): (1, 150), (None, "x"): (0, 1)}
+    assert {(r.chain, r.address): (r.hops, r.seed_count) for r in got} == want and len(got) == len(want)
+    assert sum(listed) == 0
