@@ -138,3 +138,22 @@ def test_pairs_that_meet_at_a_hub_are_counted_not_listed(spark, scratch):
     want = {("c", f"a{i}"): (0 if i < 150 else 2, 150) for i in range(200)} | {("c", "hub"): (1, 150), (None, "x"): (0, 1)}
     assert {(r.chain, r.address): (r.hops, r.seed_count) for r in got} == want and len(got) == len(want)
     assert sum(listed) == 0
+
+
+def test_each_step_towards_the_shares_is_stored_once(spark, scratch):
+    # Twelve addresses in a circle, each also paid from outside; one of these payers is a thief.
+    edges = [("c", f"a{i}", f"a{(i + 1) % 12}", 9.0 + i) for i in range(12)] + [("c", "thief" if i == 3 else f"x{i}", f"a{i}", 1.0) for i in range(12)]
+    seeds = spark.createDataFrame([("c", "thief")], "chain string, address string")
+    store, names = StageStore(spark, scratch), []
+
+    def write(df, name):
+        names.append(name)
+        return store.write(df, name)
+
+    got = address_taint_share(spark.createDataFrame(edges, "chain string, from_address string, to_address string, amount_usd_value double"), seeds, write).collect()
+    share = [0.0] * 12
+    for _ in range(2_000):
+        share = [(share[i - 1] * (9.0 + (i - 1) % 12) + (i == 3)) / (10.0 + (i - 1) % 12) for i in range(12)]
+    assert {r.address for r in got} == {f"a{i}" for i in range(12)} | {"thief"}
+    assert all(abs(r.taint_share - share[int(r.address[1:])]) < 1e-6 for r in got if r.address != "thief")
+    assert len(names) <= 30  # 18 steps, and what comes before and after them
