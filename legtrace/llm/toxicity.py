@@ -44,8 +44,11 @@ FREQUENT = 0.04
 TEXTS = 64
 """Texts compared at once."""
 
-POSTINGS = 1 << 20
-"""Postings added up at once, whatever the length of the texts."""
+POSTINGS = 1 << 18
+"""Postings worked on at once, whatever the length of the texts and the size of the index: 2 MB for each array of numbers."""
+
+TEXT_BYTES = 1 << 20
+"""Bytes of text whose words are held at once beside the index."""
 
 PART = 16 << 20
 """Bytes of a stored part of the index."""
@@ -136,8 +139,16 @@ class BlockMaxIndex:
 
     @cached_property
     def weight(self) -> np.ndarray:
-        """Weight of each posting."""
-        return self.unit(self.profile, np.repeat(np.arange(len(self.weights)), np.diff(self.starts)), self.times, self.size)
+        """Weight of each posting, worked out piece by piece, since each worker process has an index of its own."""
+        weight, squares = np.empty(len(self.profile)), np.zeros(self.size)
+        pieces = [slice(a, a + POSTINGS) for a in range(0, len(weight), POSTINGS)]
+        for at in pieces:
+            slot = np.searchsorted(self.starts, np.arange(at.start, min(at.stop, len(weight))), "right") - 1
+            weight[at] = (1 + np.log(self.times[at])) * self.weights[slot]
+            np.add.at(squares, self.profile[at], weight[at] ** 2)
+        for at in pieces:
+            weight[at] /= np.sqrt(squares[self.profile[at]])
+        return weight
 
     @cached_property
     def frequent(self) -> tuple[np.ndarray, np.ndarray]:
@@ -217,14 +228,18 @@ class BlockMaxIndex:
 
 
 class StoredIndex:
-    """An index as bytes, opened once by each worker process."""
+    """An index as bytes, opened once by each worker process, which then keeps no bytes."""
 
     def __init__(self, content: bytes):
         self.content = content
 
+    def __getstate__(self) -> dict:
+        return {"content": pickle.dumps(self.opened, protocol=5) if self.content is None else self.content}
+
     @cached_property
     def opened(self) -> BlockMaxIndex:
-        return pickle.loads(self.content)
+        index, self.content = pickle.loads(self.content), None
+        return index
 
 
 def _build(terms: np.ndarray, idf: np.ndarray, other: float, rows: pa.Table) -> BlockMaxIndex:
@@ -283,7 +298,7 @@ def score(documents: DataFrame, index: StoredIndex) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = sent.value.opened
         for b in batches:
-            for row, h, before in W.hashed_words(b.column("text"), W.ALNUM):
+            for row, h, before in W.hashed_words(b.column("text"), W.ALNUM, TEXT_BYTES):
                 n = len(before) - 1
                 doc, term, times = distinct_terms(h, before)
                 term, out = term.view(np.int64), []

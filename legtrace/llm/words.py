@@ -83,9 +83,9 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return out
 
 
-def hashed_words(texts: pa.Array, kind: np.ndarray = SPACES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(texts: pa.Array, kind: np.ndarray = SPACES, most_bytes: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per run of texts: (first row, the hash of each lower-case word, words before each text)."""
-    for row, data, offsets in slices(texts):
+    for row, data, offsets in slices(texts, most_bytes):
         data = LOWER[data]
         starts, ends, before = spans(data, offsets, kind)
         yield row, hashes(data, starts, ends), before

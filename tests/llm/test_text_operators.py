@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import math
+import pickle
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import corpus as C
@@ -180,3 +182,19 @@ def test_toxicity_of_rare_words_and_of_long_clean_texts(spark):
     scores = {r.doc_id: r for r in toxicity.score(docs, index).collect()}
     assert np.mean([scores[i].evidence[0] == i - 1 for i in range(1, 300, 2)]) > 0.9
     assert scores[5000].score < scores[5001].score
+
+
+def test_an_opened_toxicity_index_keeps_no_bytes_and_needs_little_memory():
+    rng = np.random.default_rng(3)
+    terms = np.arange(4_000)
+    examples = [(i, i % 2, np.sort(rng.choice(terms, 1_000, replace=False)), np.ones(1_000, np.int32)) for i in range(2_000)]
+    stored = toxicity.StoredIndex(pickle.dumps(toxicity.BlockMaxIndex(terms, rng.random(4_000) + 1, 1.0, examples)))
+    index = pickle.loads(pickle.dumps(stored)).opened
+    tracemalloc.start()
+    weight = index.weight
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(weight) == 2_000_000 and peak < 2 * weight.nbytes
+    assert np.allclose(np.bincount(index.profile, weight ** 2)[:2_000], 1)
+    assert stored.opened.doc_ids == index.doc_ids and stored.content is None
+    assert pickle.loads(pickle.dumps(stored)).opened.doc_ids == index.doc_ids
