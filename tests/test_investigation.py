@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import hashlib
 import random
 
 import pytest
 from legs import leg, legs_frame
 
 from legtrace.operators import addresses, funds_trace, reconciliation, reports
+from legtrace.operators.components import connected_components
 from legtrace.plans.case import Case
+from legtrace.plans.storage import StageStore
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +132,19 @@ def test_stablecoins_without_a_price(spark):
             leg("e", asset="USDT", value=None), leg("f", asset="BTC", value=1.0), leg("a", asset="USDT", value=5.0)]
     got = [(r.tx_hash, r.asset, r.amount_usd_value, r.priced_legs, r.usd_per_unit) for r in reports.unpriced_stablecoin_legs(legs_frame(spark, rows), ["USDT", "DAI"]).collect()]
     assert sorted(got, key=str) == [("a", "USDT", 5.0, 2, 0.9), ("a", "USDT", 5.0, 2, 0.9), ("d", "DAI", 1.0, 0, None)]
+
+
+def test_a_long_chain_of_links_is_joined_in_few_steps(spark):
+    class Counted(StageStore):
+        written = 0
+
+        def write(self, df, name):
+            self.written += 1
+            return super().write(df, name)
+
+    names = [hashlib.md5(str(i).encode()).hexdigest() for i in range(3000)]  # made up for the test, in no order along the chain
+    links = [*zip(names, names[1:]), ("alone", "alone"), ("pair 1", "pair 2")]
+    store = Counted(spark)
+    got = {r.node: r.label for r in connected_components(spark.createDataFrame(links, "a string, b string"), store, "chain").collect()}
+    assert got == {n: min(names) for n in names} | {"alone": "alone", "pair 1": "pair 1", "pair 2": "pair 1"}
+    assert store.written < 40
