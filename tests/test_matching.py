@@ -6,6 +6,8 @@ import pytest
 from legs import leg, legs_frame
 from pyspark.sql import functions as F
 
+from legtrace.operators.matching import label_resolution
+from legtrace.operators.reports import owner_coverage
 from legtrace.plans.case import Case
 
 
@@ -94,3 +96,21 @@ def test_invariants(case):
     assert leg_scope.count() == 0
     thefts = case.thefts.collect()
     assert sorted(r.theft_id for r in thefts) == list(range(1, len(thefts) + 1))
+
+
+def test_owner_coverage_needs_only_the_legs_of_labelled_transactions(spark):
+    rows = [
+        leg("t1", label="[D] Alpha, Change", src="a", direction="in"),
+        leg("t1", label="[D] Alpha, Change", dst="b", direction="out"),
+        leg("t1", chain="Bitcoin", label="[D] Alpha", dst="c", direction="out"),
+        leg("t2", vendor="trm", model="account", chain="tron", label="[W] Beta", src="d", dst="e", direction="out", asset="TRX"),
+        leg("t3", vendor="qlue", model="account", chain="ethereum", label="[D] Beta (unknown)", src="f", dst="g", asset="ETH"),
+        leg("t3", vendor="qlue", model="account", chain="ethereum", src="f", dst="h", asset="ETH"),
+    ]
+    case = Case.from_legs(spark, legs_frame(spark, rows), ["USDT"])
+    resolution = label_resolution(case.entries, case.candidates, ("chain", "_owner_direction"))
+    got = owner_coverage(resolution, case.numbered.where("format = 'qlue_utxo'")).collect()
+    known = {r.tx_hash: (r.chain, r.direction, r.raw_tx_label, r.entry_count, r.malformed_entry_count) for r in got}
+    assert len(got) == 3 and known == {
+        "t1": ("Bitcoin", None, "[D] Alpha", 3, 0), "t2": ("tron", "out", "[W] Beta", 1, 0), "t3": ("ethereum", None, "[D] Beta (unknown)", 1, 1),
+    }
