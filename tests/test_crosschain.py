@@ -66,3 +66,10 @@ def test_minutes_do_not_depend_on_the_session_time_zone(spark):
         assert row.select(crosschain.minutes_between(row.a, row.b)).first()[0] == 750
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_review_rows_and_conflicts_are_stored(spark):
+    case = Case.from_legs(spark, legs_frame(spark, [leg("t", label="[D] Alpha (unknown)", dst="a", direction="out")]), ["USDT"])
+    assert case.issues.count() == 1
+    assert all("/issue_rows/" in f for f in case.issues.inputFiles())
+    assert all("/cross_chain_conflicts/" in f for f in case.conflicts.inputFiles())
