@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from legs import leg, legs_frame
 
-from legtrace.operators import crosschain
+from legtrace.operators import crosschain, final
+from legtrace.plans.build import built_tables
 from legtrace.plans.case import Case
 
 
@@ -73,3 +74,11 @@ def test_review_rows_and_conflicts_are_stored(spark):
     assert case.issues.count() == 1
     assert all("/issue_rows/" in f for f in case.issues.inputFiles())
     assert all("/cross_chain_conflicts/" in f for f in case.conflicts.inputFiles())
+
+
+def test_case_tables_share_one_final_table(spark, monkeypatch):
+    made, build_table = [], final.transactions
+    monkeypatch.setattr(final, "transactions", lambda *frames: made.append(1) or build_table(*frames))
+    case = Case.from_legs(spark, legs_frame(spark, [leg("t", label="[D] Alpha", dst="a", direction="out")]), ["USDT"])
+    assert built_tables(case)["transactions"].count() == 1
+    assert len(made) == 1
